@@ -12,9 +12,18 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+# A file whose first lines hold ``-- with: NAME`` continues the common table
+# expressions of ``sql/NAME.sql``, which is put in front of it.
+WITH_HEADER = "-- with: "
+
+
 def reference_sql(name: str) -> str:
-    """The text of ``sql/{name}.sql``."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+    """The text of ``sql/{name}.sql``, with the shared expressions it builds on."""
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    for line in text.splitlines():
+        if line.startswith(WITH_HEADER):
+            return reference_sql(line[len(WITH_HEADER):].strip()) + "\n" + text
+    return text
 
 
 def available() -> list[str]:
