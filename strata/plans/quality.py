@@ -152,15 +152,22 @@ def gate(failed: set[str]) -> dict[str, str]:
     return {t: PUBLISHED if ok(t) else BLOCKED for t in layers.BUILT_TABLES}
 
 
-def quality_gate(spark: SparkSession, bronze: dict[str, DataFrame], root: str,
-                 run_id: str | None = None) -> tuple[dict[str, str], DataFrame]:
+def new_run_id() -> str:
+    """A run id that sorts after every earlier one: the UTC instant plus a random tag."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") \
+        + "-" + uuid.uuid4().hex[:8]
+
+
+def stage_check_publish(spark: SparkSession, bronze: dict[str, DataFrame], root: str,
+                        run_id: str | None = None
+                        ) -> tuple[dict[str, str], DataFrame, dict[str, DataFrame]]:
     """Stage, check and publish the six tables under ``root``.
 
-    Returns the status of every table and the check results. The staged tables stay in
+    Returns the status of every table, the check results (31 rows, collected once to
+    decide publication) and the staged tables. The staged tables stay in
     ``{root}/staging/{run_id}``; publication only records them in the catalog.
     """
-    run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") \
-        + "-" + uuid.uuid4().hex[:8]
+    run_id = run_id or new_run_id()
     staging = layers.warehouse(spark, f"{root.rstrip('/')}/staging/{run_id}")
     built = layers.build_layers(bronze, staging)
     results = run_checks(built, bronze["transacoes"])
@@ -169,7 +176,14 @@ def quality_gate(spark: SparkSession, bronze: dict[str, DataFrame], root: str,
     to_publish = {t: staging.path(layers.LAYER_OF[t], t)
                   for t, s in status.items() if s == PUBLISHED}
     Catalog(spark, root).publish(to_publish, run_id)
-    return status, spark.createDataFrame(rows, results.schema)
+    return status, spark.createDataFrame(rows, results.schema), built
+
+
+def quality_gate(spark: SparkSession, bronze: dict[str, DataFrame], root: str,
+                 run_id: str | None = None) -> tuple[dict[str, str], DataFrame]:
+    """Stage, check and publish; returns the status of every table and the check results."""
+    status, results, _ = stage_check_publish(spark, bronze, root, run_id)
+    return status, results
 
 
 def status_frame(spark: SparkSession, status: dict[str, str]) -> DataFrame:
