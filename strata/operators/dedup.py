@@ -38,3 +38,12 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -
     """Keep the first row of every key under ``order_by``; other columns are unchanged."""
     return rank_copies(df, keys, order_by).where(F.col(RANK) == 1).drop(RANK)
 
+
+
+def order_key(df: DataFrame, columns: Sequence[str]) -> Column:
+    """A struct that sorts rows like ``columns`` ascending with NULLs last, for
+    ``min_by`` and ``max_by`` aggregations."""
+    fields = []
+    for i, name in enumerate(c for c in columns if c in df.columns):
+        fields += [F.col(name).isNull().alias(f"n{i}"), F.col(name).alias(f"v{i}")]
+    return F.struct(*fields)

@@ -106,11 +106,15 @@ def tagged_transactions(bronze: DataFrame,
 
     ``valor`` is the raw amount on both sides; only the trusted side is ever summed.
     """
-    kept = kept_transactions(bronze)
+    return tag_kept(kept_transactions(bronze), sentinels)
+
+
+def tag_kept(kept: DataFrame, sentinels: Sequence[float] = (SENTINEL,)) -> DataFrame:
+    """Tag and type deduplicated raw transactions (see ``tagged_transactions``)."""
     tagged = quarantine.tag(kept, transaction_rules(sentinels))
     return tagged.select(
-        to_int("id_transacao", _type_of(bronze, "id_transacao")).alias("id_transacao"),
-        to_int("id_cliente", _type_of(bronze, "id_cliente")).alias("id_cliente"),
+        to_int("id_transacao", _type_of(kept, "id_transacao")).alias("id_transacao"),
+        to_int("id_cliente", _type_of(kept, "id_cliente")).alias("id_cliente"),
         to_double("valor").alias("valor"),
         normalize_label("tipo").alias("tipo"),
         F.col("lado"),

@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import money_sum, plain_decimal, ratio
+from strata.operators import dedup
 from strata.plans import banking
 from strata.sources.tables import read_source
 
@@ -117,14 +118,6 @@ def distortion_by_cause(raw: DataFrame) -> DataFrame:
     return raw.sparkSession.range(1).select(F.inline(rows))
 
 
-def _null_last_key(df: DataFrame, columns: Sequence[str]) -> Column:
-    """A struct that orders rows like ``columns`` ascending with NULLs last."""
-    fields = []
-    for i, name in enumerate(c for c in columns if c in df.columns):
-        fields += [F.col(name).isNull().alias(f"n{i}"), F.col(name).alias(f"v{i}")]
-    return F.struct(*fields)
-
-
 def duplicate_report(raw: DataFrame) -> DataFrame:
     """One row per repeated id: copies, surplus, double-counted amount, identical copies.
 
@@ -135,7 +128,7 @@ def duplicate_report(raw: DataFrame) -> DataFrame:
     payload = F.struct(*[F.col(c) for c in
                          ["id_cliente", "valor", "tipo", "dt_transacao", "descricao"]
                          if c in raw.columns])
-    order_key = _null_last_key(raw, banking.TRANSACTION_ORDER)
+    order_key = dedup.order_key(raw, banking.TRANSACTION_ORDER)
     grouped = raw.groupBy("id_transacao").agg(
         F.count("*").alias("n_copias"),
         money_sum("valor").alias("group_sum"),
@@ -171,8 +164,6 @@ def top_contributors(raw: DataFrame, k: int = 10) -> DataFrame:
            .orderBy(F.col("valor").desc(), F.col("id_transacao").asc_nulls_last(),
                     F.col("_ingested_at").asc_nulls_last(), F.col("_source_file").asc_nulls_last())
            .limit(k))
-    from pyspark.sql import Window
-
     rank = F.row_number().over(Window.orderBy(
         F.col("valor").desc(), F.col("id_transacao").asc_nulls_last(),
         F.col("_ingested_at").asc_nulls_last(), F.col("_source_file").asc_nulls_last()))
