@@ -46,18 +46,13 @@ def as_text(col: Column) -> Column:
     return col.cast("string")
 
 
-def null_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    """Aggregate expressions counting NULL rows of each column."""
-    return {c: F.count_if(F.col(c).isNull()) for c in columns}
-
-
 def not_null(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """One row per column: ``table_name``, ``column_name``, ``n_null``, ``passed``.
 
     All columns of the table are counted in one aggregation, then unpivoted.
     """
-    counts = df.agg(*[expr.alias(f"n{i}") for i, expr in
-                      enumerate(null_counts(df, columns).values())])
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}")
+                      for i, c in enumerate(columns)])
     pairs = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n_null"))
              for i, c in enumerate(columns)]
     return counts.select(F.inline(F.array(*pairs))).select(

@@ -22,13 +22,3 @@ def enrich(fact: DataFrame, dim: DataFrame, key: str, columns: Sequence[str],
     """
     return fact.join(dim.select(key, *columns), on=key, how="left").select(*output)
 
-
-def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Distinct non-NULL child values that no parent row holds, with their row counts."""
-    from pyspark.sql import functions as F
-
-    counts = (child.where(F.col(child_col).isNotNull())
-              .groupBy(F.col(child_col).alias("value")).agg(F.count("*").alias("n_records")))
-    parents = (parent.where(F.col(parent_col).isNotNull())
-               .select(F.col(parent_col).alias("value")).distinct())
-    return counts.join(parents, on="value", how="left_anti")

@@ -8,7 +8,7 @@ recorded as applied only after its data is written: rerunning a load rewrites th
 partitions instead of adding copies, and a stopped run resumes at the first load not
 recorded. The customer and card tables are current-state tables merged load by load.
 
-The driver loops over the load instants only (a handful of rows); every load's work is a
+Spark's driver loops over the load instants only (a handful of rows); every load's work is a
 distributed job.
 """
 

@@ -1,7 +1,7 @@
 """Amount rules applied on arrival and re-applied to stored Bronze.
 
 ``flag_amounts`` labels known bad amounts without dropping a row, ``sentinels_to_null``
-turns placeholder amounts into NULL (the source contract says missing means NULL),
+turns placeholder amounts into NULL (the source system's rule is that missing means NULL),
 ``quarantine_with_rules`` rebuilds both transaction sides from stored Bronze with another
 placeholder list, and ``quarantine_trend`` follows the rejection rate load by load.
 All are narrow projections or one aggregation; none rereads the sources.

@@ -16,7 +16,7 @@ WITH_SQL = ["revenue_impact", "average_ticket", "distortion_by_cause", "duplicat
 
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_report_matches_reference(spark, data_dir, name, scale):
+def test_report_matches_sql(spark, data_dir, name, scale):
     source = f"{data_dir}/{scale}"
     job = getattr(incident, f"{name}_job")
     assert_same_rows(job(spark, source), source, reference_sql(name))

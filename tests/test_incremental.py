@@ -19,7 +19,7 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_matches_reference(spark, data_dir, name, scale):
+def test_matches_sql(spark, data_dir, name, scale):
     source = f"{data_dir}/{scale}"
     assert_same_rows(JOBS[name](spark, source), source, reference_sql(name))
 

@@ -16,7 +16,7 @@ WITH_SQL = ["check_not_null", "check_unique", "check_accepted_values", "check_re
 
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_check_matches_reference(spark, data_dir, name, scale):
+def test_check_matches_sql(spark, data_dir, name, scale):
     source = f"{data_dir}/{scale}"
     job = getattr(quality, f"{name}_job")
     assert_same_rows(job(spark, source), source, reference_sql(name))

@@ -22,7 +22,7 @@ WITH_SQL = {
 
 @pytest.mark.parametrize("name", sorted(WITH_SQL))
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_matches_reference(spark, data_dir, name, scale):
+def test_matches_sql(spark, data_dir, name, scale):
     source = f"{data_dir}/{scale}"
     assert_same_rows(WITH_SQL[name](spark, source), source, reference_sql(name))
 
