@@ -1 +1 @@
-"""Reusable DataFrame operators: dedup, quarantine split, joins, checks, upserts, nesting."""
+"""Reusable DataFrame operators: dedup, quarantine split, joins, checks and upserts."""
