@@ -279,6 +279,18 @@ def segment_revenue(trusted: DataFrame, customers: DataFrame) -> DataFrame:
 
 # Jobs over a folder of delivered tables.
 
+def quarantine_by_customer(raw: DataFrame) -> DataFrame:
+    """Per customer and rejection reason: quarantined rows and their amount in exact cents.
+
+    Shows which customers carry the bad rows; a NULL customer is its own group. One grouped
+    aggregation over the quarantine, combined map-side before the shuffle.
+    """
+    rejected = banking.silver_quarantine(raw)
+    return rejected.groupBy("id_cliente", "motivo_rejeicao").agg(
+        F.count("*").alias("n_linhas"),
+        F.coalesce(money_sum("valor"), _zero()).alias("valor_total"))
+
+
 def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "transacoes")
 
@@ -326,3 +338,7 @@ def customer_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def segment_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     customers = banking.silver_customers(read_source(spark, source_dir, "clientes"))
     return segment_revenue(banking.silver_transactions(_raw(spark, source_dir)), customers)
+
+
+def quarantine_by_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quarantine_by_customer(_raw(spark, source_dir))

@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows
 
 WITH_SQL = ["revenue_impact", "average_ticket", "distortion_by_cause", "duplicate_report",
             "large_value_classes", "revenue_impact_by_load", "segment_revenue",
-            "customer_revenue"]
+            "customer_revenue", "quarantine_by_customer"]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
