@@ -9,8 +9,6 @@ built from pass; a blocked table keeps its last published version.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +18,7 @@ from strata.operators import checks
 from strata.operators.checks import ACCEPTED_VALUES, NOT_NULL, RELATIONSHIPS, UNIQUE, Check
 from strata.plans import banking, layers
 from strata.session import new_run_dir
-from strata.sources.catalog import Catalog
+from strata.sources.catalog import Catalog, new_version
 
 # The declared checks, table by table.
 NOT_NULL_CHECKS = [
@@ -152,12 +150,6 @@ def gate(failed: set[str]) -> dict[str, str]:
     return {t: PUBLISHED if ok(t) else BLOCKED for t in layers.BUILT_TABLES}
 
 
-def new_run_id() -> str:
-    """A run id that sorts after every earlier one: the UTC instant plus a random tag."""
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") \
-        + "-" + uuid.uuid4().hex[:8]
-
-
 def stage_check_publish(spark: SparkSession, bronze: dict[str, DataFrame], root: str,
                         run_id: str | None = None
                         ) -> tuple[dict[str, str], DataFrame, dict[str, DataFrame]]:
@@ -167,7 +159,7 @@ def stage_check_publish(spark: SparkSession, bronze: dict[str, DataFrame], root:
     decide publication) and the staged tables. The staged tables stay in
     ``{root}/staging/{run_id}``; publication only records them in the catalog.
     """
-    run_id = run_id or new_run_id()
+    run_id = run_id or new_version()
     staging = layers.warehouse(spark, f"{root.rstrip('/')}/staging/{run_id}")
     built = layers.build_layers(bronze, staging)
     results = run_checks(built, bronze["transacoes"])
