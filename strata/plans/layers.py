@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from strata.plans import banking
 from strata.session import new_run_dir
+from strata.sources.catalog import Catalog, new_version
 from strata.sources.tables import BRONZE, GOLD, SILVER, Warehouse, read_source
 
 BRONZE_TABLES = ["clientes", "cartao", "transacoes"]
@@ -110,9 +111,20 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def refresh_bronze(bronze: dict[str, DataFrame], wh: Warehouse) -> dict[str, DataFrame]:
-    """Replace each Bronze table with the given rows, unchanged; never appends."""
-    return {name: wh.write(df, BRONZE, name) for name, df in bronze.items()}
+def refresh_bronze(bronze: dict[str, DataFrame], root: str,
+                   version: str | None = None) -> dict[str, DataFrame]:
+    """Replace the Bronze tables under ``root`` with the given rows, unchanged.
+
+    The tables are staged in a folder of their own and published together with one
+    catalog append, so readers never see some tables replaced and others not; a refresh
+    replaces and never appends.
+    """
+    spark = next(iter(bronze.values())).sparkSession
+    version = version or new_version()
+    staging = warehouse(spark, f"{root.rstrip('/')}/staging/{version}")
+    stored = {name: staging.write(df, BRONZE, name) for name, df in bronze.items()}
+    Catalog(spark, root).publish({name: staging.path(BRONZE, name) for name in stored}, version)
+    return stored
 
 
 # Jobs over a folder of delivered tables.
@@ -174,5 +186,5 @@ def full_rebuild_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bronze_full_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the delivered rows as Bronze by full replacement and count what was stored."""
-    wh = warehouse(spark, new_run_dir(spark, "bronze-refresh"))
-    return row_counts(refresh_bronze(read_bronze(spark, source_dir), wh))
+    root = new_run_dir(spark, "bronze-refresh")
+    return row_counts(refresh_bronze(read_bronze(spark, source_dir), root))
