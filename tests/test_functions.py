@@ -17,7 +17,7 @@ def test_integer_casts_round_like_sql(spark):
 
 
 def test_labels_trim_unicode_spaces_but_keep_tabs(spark):
-    rows = [(" PJ ",), (" Varejo ",), ("\tvarejo",), ("ALTA_RENDA",), ("",), (None,)]
+    rows = [(" PJ ",), ("\u00a0Varejo\u2003",), ("\tvarejo",), ("ALTA_RENDA",), ("",), (None,)]
     df = spark.createDataFrame(rows, "x string")
     got = [r[0] for r in df.select(normalize_label("x")).collect()]
     assert got == ["pj", "varejo", "\tvarejo", "alta_renda", "", None]
