@@ -47,3 +47,17 @@ def order_key(df: DataFrame, columns: Sequence[str]) -> Column:
     for i, name in enumerate(c for c in columns if c in df.columns):
         fields += [F.col(name).isNull().alias(f"n{i}"), F.col(name).alias(f"v{i}")]
     return F.struct(*fields)
+
+
+def drop_seen(rows: DataFrame, key: str, seen: DataFrame, seen_key: str) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` is not among ``seen``'s keys; NULL matches NULL.
+
+    ``seen`` is first narrowed to the keys that occur in ``rows``, with a semi join whose
+    build side is the distinct keys of ``rows``: Spark broadcasts that side when its
+    measured size allows, so a small batch checked against a large history scans the
+    history without shuffling it. The anti join then meets two small sides.
+    """
+    probe = rows.select(F.col(key).alias("_probe")).distinct()
+    history = seen.select(F.col(seen_key).alias("_seen"))
+    hits = history.join(probe, history["_seen"].eqNullSafe(probe["_probe"]), "left_semi").distinct()
+    return rows.join(hits, rows[key].eqNullSafe(hits["_seen"]), "left_anti")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import normalize_label, to_int
-from strata.operators import quarantine, upsert
+from strata.operators import dedup, quarantine, upsert
 from strata.plans import banking
 from strata.session import new_run_dir
 from strata.sources.tables import read_if_exists, read_or_empty, read_source
@@ -80,10 +80,8 @@ class IncrementalTransactions:
         earlier = self.tagged()
         if earlier is None:
             return kept
-        keys = earlier.where(F.col(LOAD) < F.lit(before)).select(
-            F.col("id_transacao").alias("_seen"))
-        return kept.join(keys.distinct(),
-                         kept["_key"].eqNullSafe(keys["_seen"]), "left_anti")
+        return dedup.drop_seen(kept, "_key", earlier.where(F.col(LOAD) < F.lit(before)),
+                               "id_transacao")
 
     def apply(self, raw: DataFrame, instant: dt.datetime) -> None:
         """Apply the rows of one load; a load already recorded is left as it is."""
