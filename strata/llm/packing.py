@@ -31,7 +31,7 @@ from strata.sources.tables import read_source
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-GROUPS = 96
+GROUPS = 200
 LONG_SHARE = 0.34
 
 #: (length, how many of it) in descending order.
@@ -209,14 +209,14 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Filled]:
 def repacked(filled: list[Filled], capacity: int) -> list[Filled]:
     """Empty the sequences with most room, and some full ones, and pack their pieces anew.
 
-    More full ones, up to half of all, are mixed in while the total room would still save one.
+    More full ones are mixed in for as long as the total room would still save a sequence.
     """
     def room(one: Filled) -> int:
         return capacity - sum(length * count for length, count in one[1])
 
     total = sum(copies for copies, _ in filled)
     mixed = 2 * sum(one[0] for one in filled if room(one))
-    while sum(one[0] * room(one) for one in filled) >= capacity and mixed <= max(total // 2, 100):
+    while sum(one[0] * room(one) for one in filled) >= capacity and mixed <= total:
         filled = sorted(filled, key=room, reverse=True)
         until = int(np.searchsorted(np.cumsum([copies for copies, _ in filled]), mixed)) + 1
         held = Counter()

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,3 +47,23 @@ def block_pairs(rows: DataFrame, keys: list[str], size: str, spread_by: str,
             .withColumn("block_a", F.least("own_block", "other"))
             .withColumn("block_b", F.greatest("own_block", "other"))
             .drop("other", size))
+
+
+def sampled(rows: DataFrame, id_column: str, count: int) -> DataFrame:
+    """About ``count`` rows, or all if there are fewer, chosen by a hash of the id."""
+    share = count / max(rows.count(), 1)
+    if share >= 1:
+        return rows
+    return rows.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 40)) < int(share * (1 << 40)))
+
+
+def keep_rows(docs: DataFrame, wanted: Callable[[list[str | None]], np.ndarray],
+              text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text ``wanted`` accepts, with all columns, without a shuffle."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index(text_column)).to_pylist()
+            yield batch.filter(pa.array(wanted(texts), pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
