@@ -15,14 +15,14 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tables import stored
+from strata.llm.tables import keep_rows
 from strata.sources.tables import read_source
 
 MASKS = ("111010011011", "110110101101", "101101110011")
@@ -150,6 +150,9 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """``docs`` without those that quote a benchmark item."""
-    found = contaminated(docs, read_source(spark, source_dir, "benchmark"))
-    found = stored(spark, found.select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    def clean(index: SeedIndex, texts: Sequence[str | None]) -> list[bool]:
+        return [next(index.matches(text), None) is None for text in texts]
+
+    for index in benchmark_blocks(read_source(spark, source_dir, "benchmark")):
+        docs = keep_rows(docs, partial(clean, index))
+    return docs

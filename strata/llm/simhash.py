@@ -134,10 +134,15 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_column: str =
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """``docs`` with one document left of every near-duplicate group: that with the smallest id."""
+    """``docs`` with one document left of every near-duplicate group: that with the smallest id.
+
+    Of repeated rows one stays. Documents without an id cannot be named as members of a group,
+    so all of them stay but exact copies.
+    """
     groups = near_duplicate_groups(spark, docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    return (docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+            .dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -64,6 +64,6 @@ def keep_rows(docs: DataFrame, wanted: Callable[[list[str | None]], np.ndarray],
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text_column)).to_pylist()
-            yield batch.filter(pa.array(wanted(texts), pa.bool_()))
+            yield batch.filter(pa.array(np.asarray(wanted(texts), bool)))
 
     return docs.mapInArrow(keep, docs.schema)
