@@ -54,8 +54,9 @@ def document_pieces(docs: DataFrame, capacity: int, tokenizer: str,
         end = END_ID.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch[0].to_pylist(), batch[1], strict=True):
-                ids = words.encode(text.as_py()) + end
+            texts = (text.as_py() for text in batch[1])
+            for doc_id, ids in zip(batch[0].to_pylist(), words.encode(texts), strict=True):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     length = len(part) // 4

@@ -133,9 +133,10 @@ def write_token_files(spark: SparkSession, docs: DataFrame, folder: str,
         def documents() -> Iterator[tuple[int | None, bytes]]:
             words, end = encoder(path), END_ID.to_bytes(4, "little")
             for batch in batches:
-                for doc_id, text in zip(batch[0].to_pylist(), batch[1], strict=True):
+                texts = (text.as_py() for text in batch[1])
+                for doc_id, ids in zip(batch[0].to_pylist(), words.encode(texts), strict=True):
                     first[:] = first or [doc_id]
-                    yield doc_id, words.encode(text.as_py()) + end
+                    yield doc_id, ids + end
 
         store, inner = write_folder(folder)
         name = f"tokens-{uuid.uuid4().hex}.zst"
