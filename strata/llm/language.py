@@ -29,7 +29,7 @@ DIMENSIONS = 16
 EPOCHS = 8
 RATE = 2.0
 SUBWORD_BYTES = (2, 3, 4)
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 500_000
 REJECTED_SHARE = 0.001
 REJECT_AT_MOST = 0.35
 NOT_LETTERS = re.compile(r"[\W\d_]+")

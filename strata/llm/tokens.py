@@ -12,7 +12,7 @@ import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 LONGEST_CACHED_WORD = 24
 WORDS_AT_ONCE = 50_000
 
