@@ -104,9 +104,14 @@ def tagged_transactions(bronze: DataFrame,
                         sentinels: Sequence[float] = (SENTINEL,)) -> DataFrame:
     """Every kept transaction, typed, with its side (``lado``) and reason.
 
-    ``valor`` is the raw amount on both sides; only the trusted side is ever summed.
+    ``valor`` is the raw amount on both sides; only the trusted side is ever summed. The event
+    time and the memo would break only ties between rows that are equal here, so they are
+    dropped before the dedup shuffles the rows.
     """
-    return tag_kept(kept_transactions(bronze), sentinels)
+    lean = bronze.drop("dt_transacao", "descricao")
+    order = [name for name in TRANSACTION_ORDER if name in lean.columns]
+    kept = dedup.keep_first(lean, ["id_transacao"], dedup.ascending_nulls_last(lean, order))
+    return tag_kept(kept, sentinels)
 
 
 def tag_kept(kept: DataFrame, sentinels: Sequence[float] = (SENTINEL,)) -> DataFrame:
