@@ -84,20 +84,32 @@ class IncrementalTransactions:
                                "id_transacao")
 
     def apply(self, raw: DataFrame, instant: dt.datetime) -> None:
-        """Apply the rows of one load; a load already recorded is left as it is."""
+        """Apply the rows of one load; a load already recorded is left as it is.
+
+        Loads must come in order: a later one may have kept rows whose first copy is in this one.
+        The log sets the ids that are new in the raw rows against the keys that were stored.
+        """
         name = load_id(instant)
-        if name in self.applied():
+        done = self.applied()
+        if name in done:
             return
+        if done and max(done) > name:
+            raise ValueError(f"load {name} is older than {max(done)}, which is applied already; "
+                             "rebuild the tables in a new folder")
         rows = raw.where(F.col("_ingested_at") == F.lit(instant))
         _write_partition(rows.withColumn(LOAD, F.lit(name)), self.bronze_path)
-        stored = self.spark.read.parquet(self.bronze_path).where(F.col(LOAD) == name).drop(LOAD)
+        bronze = self.spark.read.parquet(self.bronze_path)
+        stored = bronze.where(F.col(LOAD) == name).drop(LOAD)
         kept = banking.kept_transactions(stored)
         kept = kept.withColumn("_key", to_int("id_transacao", kept.schema["id_transacao"].dataType))
         new = self.new_rows(kept, name).drop("_key")
         tagged = banking.tag_kept(new, self.sentinels)
         _write_partition(tagged.withColumn(LOAD, F.lit(name)), self.tagged_path)
         written = self.spark.read.parquet(self.tagged_path).where(F.col(LOAD) == name)
-        counts = written.agg(F.count("id_transacao").alias("n_origem"),
+        ids = stored.select("id_transacao").where("id_transacao is not null").distinct()
+        source = dedup.drop_seen(ids, "id_transacao", bronze.where(F.col(LOAD) < name),
+                                 "id_transacao").count()
+        counts = written.agg(F.lit(source).cast("long").alias("n_origem"),
                              F.count("*").alias("n_processado"))
         (counts.select(F.lit(name).alias(LOAD), F.lit(instant).cast("timestamp")
                        .alias("_ingested_at"), "n_origem", "n_processado")

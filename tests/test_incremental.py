@@ -62,3 +62,15 @@ def test_upsert_matches_after_each_prefix_of_loads(spark, data_dir):
         merged.select("id_cliente", "segmento", "score_credito", "_ingested_at"),
         new_run_dir(spark, "upsert-prefix-2"))
     assert merged.count() == again.count()
+
+
+def test_reconciliation_notices_lost_rows(spark, data_dir, monkeypatch):
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/transacoes.parquet")
+    tables = incremental.IncrementalTransactions(spark, new_run_dir(spark, "lossy-test"))
+    monkeypatch.setattr(tables, "new_rows", lambda kept, before: kept.where("_key % 2 = 0"))
+    first, second = incremental.load_instants(raw)[:2]
+    tables.apply(raw, second)
+    row = tables.log().first()
+    assert row.n_processado < row.n_origem
+    with pytest.raises(ValueError, match="older"):
+        tables.apply(raw, first)
