@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +65,9 @@ TRUSTED_SCHEMA = T.StructType([
 QUARANTINE_SCHEMA = T.StructType([
     *TRUSTED_SCHEMA.fields[:4], T.StructField("motivo_rejeicao", T.StringType()),
     TRUSTED_SCHEMA.fields[4]])
+TAGGED_SCHEMA = T.StructType([
+    *TRUSTED_SCHEMA.fields[:4], T.StructField("lado", T.StringType()),
+    T.StructField("motivo_rejeicao", T.StringType()), TRUSTED_SCHEMA.fields[4]])
 FACT_SCHEMA = T.StructType([
     T.StructField("id_transacao", T.IntegerType()), T.StructField("id_cliente", T.IntegerType()),
     T.StructField("segmento", T.StringType()), T.StructField("valor", T.DoubleType()),
@@ -94,6 +97,11 @@ def transaction_rules(sentinels: Sequence[float] = (SENTINEL,),
     return rules
 
 
+def rejection_free(sentinels: Sequence[float] = (SENTINEL,)) -> Column:
+    """True when no quarantine rule holds for the row."""
+    return quarantine.rejection_reason(transaction_rules(sentinels)).isNull()
+
+
 def kept_transactions(bronze: DataFrame) -> DataFrame:
     """One raw row per ``id_transacao`` (all NULL ids form one key), raw columns kept."""
     return dedup.keep_first(bronze, ["id_transacao"],

@@ -123,7 +123,8 @@ def refresh_bronze(bronze: dict[str, DataFrame], root: str,
     version = version or new_version()
     staging = warehouse(spark, f"{root.rstrip('/')}/staging/{version}")
     stored = {name: staging.write(df, BRONZE, name) for name, df in bronze.items()}
-    Catalog(spark, root).publish({name: staging.path(BRONZE, name) for name in stored}, version)
+    Catalog(spark, root).publish(
+        {name: (staging.path(BRONZE, name), df.schema) for name, df in stored.items()}, version)
     return stored
 
 
@@ -157,8 +158,21 @@ def quarantine_split_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both transaction sides from one tagging, read back with their side."""
     wh = warehouse(spark, new_run_dir(spark, "quarantine-split"))
     write_transaction_split(read_source(spark, source_dir, "transacoes"), wh)
-    tagged = spark.read.parquet(wh.path(SILVER, TAGGED))
-    return tagged.select(*banking.TAGGED_COLUMNS)
+    return wh.read(SILVER, TAGGED, banking.TAGGED_SCHEMA).select(*banking.TAGGED_COLUMNS)
+
+
+def gold_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The Gold fact over the delivered tables as a plan; nothing is written."""
+    return banking.fact_transactions(
+        banking.silver_transactions(read_source(spark, source_dir, "transacoes")),
+        banking.silver_customers(read_source(spark, source_dir, "clientes")))
+
+
+def gold_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The Gold customer dimension over the delivered tables as a plan; nothing is written."""
+    return banking.dim_customers(
+        banking.silver_customers(read_source(spark, source_dir, "clientes")),
+        banking.silver_cards(read_source(spark, source_dir, "cartao")))
 
 
 def gold_fact_transactions_job(spark: SparkSession, source_dir: str) -> DataFrame:

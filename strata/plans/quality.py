@@ -106,13 +106,34 @@ def _one(table: str, column: str, kind: str, failures) -> DataFrame:
         F.lit(kind).alias("check_name"), F.col("failures").cast("bigint").alias("failures"))
 
 
+def _with_status(results: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, results).withColumn(
+        "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
+
+
 def run_checks(tables: dict[str, DataFrame], raw_transactions: DataFrame) -> DataFrame:
     """All 31 checks on the six built tables: one row per check with its failures and
     status (``pass`` when failures is 0, else ``fail``)."""
+    recon = checks.reconcile(raw_transactions, "id_transacao",
+                             [tables[t] for t in RECONCILED_TABLES])
+    return _with_status([*_declared_checks(tables),
+                         _one(*RECONCILED, checks.RECONCILIATION,
+                              recon.agg(F.count("*").alias("failures")))])
+
+
+def run_table_checks(tables: dict[str, DataFrame]) -> DataFrame:
+    """The checks declared on the given tables alone, in the form of ``run_checks``; parents of
+    relationships must be among the tables."""
+    return _with_status(_declared_checks(tables))
+
+
+def _declared_checks(tables: dict[str, DataFrame]) -> list[DataFrame]:
     parts: list[DataFrame] = []
-    for table in layers.BUILT_TABLES:
+    for table in tables:
         parts += _table_passes(tables, table, (NOT_NULL, ACCEPTED_VALUES))
     for c in CHECKS:
+        if c.table not in tables:
+            continue
         if c.kind == UNIQUE:
             found = checks.unique(tables[c.table], c.column).agg(
                 F.count("*").alias("failures"))
@@ -122,13 +143,7 @@ def run_checks(tables: dict[str, DataFrame], raw_transactions: DataFrame) -> Dat
                                          c.parent_column).agg(
                 F.coalesce(F.sum("n_records"), F.lit(0)).alias("failures"))
             parts.append(_one(c.table, c.column, RELATIONSHIPS, found))
-    recon = checks.reconcile(raw_transactions, "id_transacao",
-                             [tables[t] for t in RECONCILED_TABLES])
-    parts.append(_one(*RECONCILED, checks.RECONCILIATION,
-                      recon.agg(F.count("*").alias("failures"))))
-    suite = reduce(DataFrame.unionByName, parts)
-    return suite.withColumn(
-        "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
+    return parts
 
 
 def failing_tables(results: list) -> set[str]:
@@ -165,7 +180,7 @@ def stage_check_publish(spark: SparkSession, bronze: dict[str, DataFrame], root:
     results = run_checks(built, bronze["transacoes"])
     rows = results.collect()
     status = gate(failing_tables(rows))
-    to_publish = {t: staging.path(layers.LAYER_OF[t], t)
+    to_publish = {t: (staging.path(layers.LAYER_OF[t], t), layers.SCHEMAS[t])
                   for t, s in status.items() if s == PUBLISHED}
     Catalog(spark, root).publish(to_publish, run_id)
     return status, spark.createDataFrame(rows, results.schema), built

@@ -65,8 +65,7 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         path = self.path(layer, name)
         writer.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path) if not partition_by \
-            else self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def append(self, df: DataFrame, layer: str, name: str,
                partition_by: Sequence[str] = ()) -> None:
