@@ -24,10 +24,12 @@ from strata.functions import normalize_label, to_int
 from strata.operators import dedup, quarantine, upsert
 from strata.plans import banking
 from strata.session import new_run_dir
-from strata.sources.tables import read_if_exists, read_or_empty, read_source
+from strata.sources.tables import read_or_empty, read_source
 
 LOAD = "carga"
 
+TAGGED_SCHEMA = T.StructType([*banking.TAGGED_SCHEMA.fields, T.StructField(LOAD, T.StringType())])
+
 LOG_SCHEMA = T.StructType([
     T.StructField(LOAD, T.StringType()),
     T.StructField("_ingested_at", T.TimestampType()),
@@ -72,62 +74,68 @@ class IncrementalTransactions:
     def applied(self) -> set[str]:
         return {r[0] for r in self.log().select(LOAD).distinct().collect()}
 
-    def tagged(self) -> DataFrame | None:
-        return read_if_exists(self.spark, self.tagged_path)
+    def tagged(self) -> DataFrame:
+        """Both sides of every stored load, with the load's name."""
+        return read_or_empty(self.spark, self.tagged_path, TAGGED_SCHEMA)
 
     def new_rows(self, kept: DataFrame, before: str) -> DataFrame:
         """Kept rows whose key no load before ``before`` kept; the NULL key is a key."""
-        earlier = self.tagged()
-        if earlier is None:
-            return kept
-        return dedup.drop_seen(kept, "_key", earlier.where(F.col(LOAD) < F.lit(before)),
+        return dedup.drop_seen(kept, "_key", self.tagged().where(F.col(LOAD) < F.lit(before)),
                                "id_transacao")
 
     def apply(self, raw: DataFrame, instant: dt.datetime) -> None:
         """Apply the rows of one load; a load already recorded is left as it is.
 
         Loads must come in order: a later one may have kept rows whose first copy is in this one.
-        The log sets the ids that are new in the raw rows against the keys that were stored.
         """
-        name = load_id(instant)
+        self._apply_all(raw.where(F.col("_ingested_at") == F.lit(instant)), [instant])
+
+    def run(self, raw: DataFrame) -> None:
+        """Apply every load of ``raw`` not yet recorded, in load order."""
+        self._apply_all(raw, load_instants(raw))
+
+    def _apply_all(self, raw: DataFrame, instants: list[dt.datetime]) -> None:
+        """Split ``raw`` into Bronze partitions in one pass, then apply one partition at a time."""
         done = self.applied()
-        if name in done:
+        pending = [i for i in instants if load_id(i) not in done]
+        if not pending:
             return
-        if done and max(done) > name:
-            raise ValueError(f"load {name} is older than {max(done)}, which is applied already; "
-                             "rebuild the tables in a new folder")
-        rows = raw.where(F.col("_ingested_at") == F.lit(instant))
-        _write_partition(rows.withColumn(LOAD, F.lit(name)), self.bronze_path)
-        bronze = self.spark.read.parquet(self.bronze_path)
-        stored = bronze.where(F.col(LOAD) == name).drop(LOAD)
-        kept = banking.kept_transactions(stored)
+        if done and max(done) > load_id(pending[0]):
+            raise ValueError(f"load {load_id(pending[0])} is older than {max(done)}, which is "
+                             "applied already; rebuild the tables in a new folder")
+        rows = raw.where(F.col("_ingested_at") >= F.lit(pending[0]))
+        name = F.date_format("_ingested_at", "yyyyMMdd'T'HHmmssSSSSSS")
+        _write_partition(rows.withColumn(LOAD, name), self.bronze_path)
+        bronze = self.spark.read.schema(
+            T.StructType([*raw.schema.fields, T.StructField(LOAD, T.StringType())])
+        ).parquet(self.bronze_path)
+        for instant in pending:
+            self._apply_stored(bronze, instant)
+
+    def _apply_stored(self, bronze: DataFrame, instant: dt.datetime) -> None:
+        """Add the new keys of one Bronze partition to both sides and record the load.
+
+        The log sets the ids that are new in the raw rows against the rows that were stored.
+        """
+        name = load_id(instant)
+        load = bronze.where(F.col(LOAD) == name).drop(LOAD)
+        kept = banking.kept_transactions(load)
         kept = kept.withColumn("_key", to_int("id_transacao", kept.schema["id_transacao"].dataType))
-        new = self.new_rows(kept, name).drop("_key")
-        tagged = banking.tag_kept(new, self.sentinels)
+        tagged = banking.tag_kept(self.new_rows(kept, name).drop("_key"), self.sentinels)
         _write_partition(tagged.withColumn(LOAD, F.lit(name)), self.tagged_path)
-        written = self.spark.read.parquet(self.tagged_path).where(F.col(LOAD) == name)
-        ids = stored.select("id_transacao").where("id_transacao is not null").distinct()
+        ids = load.select("id_transacao").where("id_transacao is not null").distinct()
         source = dedup.drop_seen(ids, "id_transacao", bronze.where(F.col(LOAD) < name),
                                  "id_transacao").count()
-        counts = written.agg(F.lit(source).cast("long").alias("n_origem"),
-                             F.count("*").alias("n_processado"))
-        (counts.select(F.lit(name).alias(LOAD), F.lit(instant).cast("timestamp")
-                       .alias("_ingested_at"), "n_origem", "n_processado")
-         .coalesce(1).write.mode("append").parquet(self.log_path))
-
-    def run(self, raw: DataFrame) -> None:
-        """Apply every load of ``raw`` not yet recorded, in load order."""
-        done = self.applied()
-        for instant in load_instants(raw):
-            if load_id(instant) not in done:
-                self.apply(raw, instant)
+        stored = self.tagged().where(F.col(LOAD) == name).count()
+        self.spark.createDataFrame([(name, instant, source, stored)], LOG_SCHEMA).coalesce(
+            1).write.mode("append").parquet(self.log_path)
 
     def trusted(self) -> DataFrame:
-        return quarantine.trusted_side(self.spark.read.parquet(self.tagged_path)).select(
+        return quarantine.trusted_side(self.tagged()).select(
             *banking.TRUSTED_COLUMNS)
 
     def rejected(self) -> DataFrame:
-        return quarantine.rejected_side(self.spark.read.parquet(self.tagged_path)).select(
+        return quarantine.rejected_side(self.tagged()).select(
             *banking.QUARANTINE_COLUMNS)
 
     def reconciliation(self) -> DataFrame:

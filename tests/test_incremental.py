@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import incremental
+from strata.plans import customers, incremental
 from strata.plans.reference_sql import reference_sql
 from strata.session import new_run_dir
 from tests.compare import assert_same_rows, multiset
 
+JAN, FEB = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+
 JOBS = {
     "customer_upsert": incremental.customer_upsert_job,
     "card_upsert": incremental.card_upsert_job,
@@ -58,10 +62,24 @@ def test_upsert_matches_after_each_prefix_of_loads(spark, data_dir):
     instants = incremental.load_instants(raw)
     prefix = raw.where(F.col("_ingested_at") <= F.lit(instants[len(instants) // 2]))
     merged = incremental.customer_upsert(prefix, new_run_dir(spark, "upsert-prefix"))
-    again = incremental.customer_upsert(
-        merged.select("id_cliente", "segmento", "score_credito", "_ingested_at"),
-        new_run_dir(spark, "upsert-prefix-2"))
-    assert merged.count() == again.count()
+    assert multiset(merged.drop("n_versoes").collect()) == \
+        multiset(customers.current_customers(prefix).collect())
+
+
+def test_upsert_values(spark):
+    rows = [(1, "PJ ", 500.0, JAN), (1, "varejo", 610.0, FEB), (1, "pj", None, FEB),
+            (2, None, 400.5, JAN), (2, None, 400.5, JAN), (None, "pj", 1.0, JAN)]
+    raw = spark.createDataFrame(
+        rows, "id_cliente long, segmento string, score_credito double, _ingested_at timestamp")
+    got = incremental.customer_upsert(raw, new_run_dir(spark, "upsert-values")).collect()
+    assert sorted(map(tuple, got)) == [(1, "pj", None, FEB, 3), (2, None, 400, JAN, 2)]
+
+
+def test_empty_table_gives_empty_sides(spark, data_dir):
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/transacoes.parquet").where("false")
+    tables = incremental.IncrementalTransactions(spark, new_run_dir(spark, "incr-empty"))
+    tables.run(raw)
+    assert tables.trusted().count() == tables.rejected().count() == 0
 
 
 def test_reconciliation_notices_lost_rows(spark, data_dir, monkeypatch):
