@@ -121,10 +121,15 @@ def distortion_by_cause(raw: DataFrame) -> DataFrame:
 def duplicate_report(raw: DataFrame) -> DataFrame:
     """One row per repeated id: copies, surplus, double-counted amount, identical copies.
 
-    A single grouped aggregation with partial (map-side) combining. The kept copy is the
-    minimum of the dedup ordering key; copies are identical when the smallest and the
-    largest payload agree, NULL equal to NULL.
+    Ids are counted first, from the id column alone, and only rows of repeated ids go on to the
+    grouped aggregation that compares their payloads. The kept copy is the minimum of the dedup
+    ordering key; copies are identical when the smallest and the largest payload agree, NULL
+    equal to NULL.
     """
+    repeated = (raw.where(F.col("id_transacao").isNotNull()).groupBy("id_transacao")
+                .agg(F.count("*").alias("n")).where("n >= 2").select("id_transacao"))
+    raw = raw.join(repeated, "id_transacao", "left_semi").unionByName(
+        raw.where(F.col("id_transacao").isNull()))
     payload = F.struct(*[F.col(c) for c in
                          ["id_cliente", "valor", "tipo", "dt_transacao", "descricao"]
                          if c in raw.columns])
@@ -277,6 +282,54 @@ def segment_revenue(trusted: DataFrame, customers: DataFrame) -> DataFrame:
                       ratio(F.col("receita"), F.col("n_transacoes")).alias("ticket_medio"))
 
 
+def quarantine_recovery(raw: DataFrame) -> DataFrame:
+    """Quarantined transactions with the first usable amount that the source sent for their id.
+
+    A usable copy has a non-NULL amount that is no placeholder. Rows with a NULL id are
+    unrelated to each other, so that id has no copies. Amounts are never estimated.
+    """
+    rejected = banking.silver_quarantine(raw).select("id_transacao", "motivo_rejeicao")
+    usable = raw.where(F.col("id_transacao").isNotNull()
+                       & banking.rejection_free()).drop("dt_transacao", "descricao")
+    copies = usable.join(rejected.select("id_transacao"), "id_transacao", "left_semi")
+    first = dedup.keep_first(copies, ["id_transacao"],
+                             dedup.ascending_nulls_last(copies, banking.TRANSACTION_ORDER))
+    counts = copies.groupBy("id_transacao").agg(F.count("*").alias("n_copias_validas"))
+    found = banking.tag_kept(first).join(counts, "id_transacao")
+    return rejected.join(found.drop("motivo_rejeicao"), "id_transacao", "left").select(
+        "id_transacao", "motivo_rejeicao",
+        F.coalesce("n_copias_validas", F.lit(0)).cast("bigint").alias("n_copias_validas"),
+        F.col("valor").alias("valor_recuperado"), "id_cliente", "tipo", "_ingested_at")
+
+
+def late_rows_by_load(raw: DataFrame) -> DataFrame:
+    """Per load, its late rows and their trusted revenue.
+
+    A load carries the calendar month before the one it arrives in; a row is late when its event
+    lies before that month. ``receita_do_mes`` is the trusted revenue of that month's events,
+    whichever load brought them.
+    """
+    month = F.add_months(F.trunc("_ingested_at", "month"), -1)
+    late = F.coalesce(F.col("dt_transacao") < month.cast("timestamp"), F.lit(False))
+    per_load = raw.groupBy("_ingested_at").agg(
+        F.count("*").alias("n_linhas"), F.count_if(late).alias("n_atrasadas"))
+    trusted = banking.kept_transactions(raw.drop("descricao")).where(banking.rejection_free())
+    by_load = trusted.groupBy("_ingested_at").agg(
+        money_sum("valor").alias("all_rows"),
+        money_sum(F.when(late, F.col("valor"))).alias("late_rows"))
+    by_month = trusted.groupBy(F.trunc("dt_transacao", "month").alias("_month")).agg(
+        money_sum("valor").alias("month_rows"))
+    joined = (per_load.withColumn("_month", month)
+              .join(by_load, "_ingested_at", "left").join(by_month, "_month", "left"))
+
+    def money(name: str) -> Column:
+        return F.coalesce(name, _zero()).cast(MONEY)
+
+    return joined.select(
+        "_ingested_at", "n_linhas", "n_atrasadas", money("all_rows").alias("receita_confiavel"),
+        money("late_rows").alias("receita_atrasada"), money("month_rows").alias("receita_do_mes"))
+
+
 def quarantine_by_customer(raw: DataFrame) -> DataFrame:
     """Per customer and rejection reason: quarantined rows and their amount in exact cents.
 
@@ -342,3 +395,11 @@ def segment_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_by_customer_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return quarantine_by_customer(_raw(spark, source_dir))
+
+
+def quarantine_recovery_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quarantine_recovery(read_source(spark, source_dir, "transacoes"))
+
+
+def late_rows_by_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return late_rows_by_load(read_source(spark, source_dir, "transacoes"))

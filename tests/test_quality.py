@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
-from strata.plans import layers, quality
+from strata.plans import layers, publication, quality, serving
 from strata.plans.reference_sql import reference_sql
 from strata.session import new_run_dir
 from strata.sources.catalog import Catalog
 from tests.compare import assert_same_rows, duckdb_rows
 
+def bronze_tables(spark, clientes, cartao, transacoes, when=dt.datetime(2024, 1, 1)):
+    """The three raw tables from rows without lineage."""
+    def table(rows, columns):
+        return spark.createDataFrame([(*r, when, "a.xlsx") for r in rows],
+                                     f"{columns}, _ingested_at timestamp, _source_file string")
+    return {
+        "clientes": table(clientes, "id_cliente long, segmento string, score_credito double"),
+        "cartao": table(cartao, "id_cliente long, valor_fatura double, dias_atraso long"),
+        "transacoes": table(transacoes,
+                            "id_transacao long, id_cliente long, valor double, tipo string"),
+    }
+
+
 WITH_SQL = ["check_not_null", "check_unique", "check_accepted_values", "check_relationships",
             "check_reconciliation", "check_range"]
 
@@ -58,25 +73,69 @@ def test_gate_blocks_downstream_of_a_failure():
     assert status["stg_transacoes"] == "published"
 
 
-def test_gate_keeps_last_published_version(spark, data_dir):
-    """A first run over clean rows publishes; a second, dirty run leaves them visible."""
-    source = f"{data_dir}/sf0.001"
-    bronze = layers.read_bronze(spark, source)
-    clean = {
-        "clientes": bronze["clientes"].where("id_cliente IS NOT NULL").dropDuplicates(
-            ["id_cliente"]),
-        "cartao": bronze["cartao"],
-        "transacoes": bronze["transacoes"],
-    }
+def test_gate_keeps_last_published_version(spark):
+    """Clean rows publish all six tables; a dirty load then leaves the blocked ones as they were."""
+    clean = bronze_tables(spark, [(1, "pj", 500.0), (2, "varejo", 700.0)], [(1, 10.5, 0)],
+                          [(10, 1, 5.0, "credito"), (11, 2, 7.5, "debito")])
     root = new_run_dir(spark, "gate-test")
     first, _ = quality.quality_gate(spark, clean, root, run_id="0001")
+    assert set(first.values()) == {"published"}
     catalog = Catalog(spark, root)
-    before = {r["table_name"]: r["path"] for r in catalog.current().collect()}
-    assert set(before) == {t for t, s in first.items() if s == "published"}
-    second, _ = quality.quality_gate(spark, bronze, root, run_id="0002")
-    after = {r["table_name"]: r["path"] for r in catalog.current().collect()}
-    for table, state in second.items():
-        if state == "blocked" and table in before:
-            assert after[table] == before[table]
-        if state == "published":
-            assert "0002" in after[table]
+    for table, schema in layers.SCHEMAS.items():
+        assert catalog.read(table).schema.names == schema.names
+    assert catalog.read("stg_transacoes_rejeitadas").count() == 0
+    dirty = bronze_tables(spark, [(1, "governo", 500.0), (3, "pj", 1.0)], [(1, 99.0, 5)],
+                          [(10, 1, 6.0, "credito"), (12, 3, None, "debito")])
+    second, _ = quality.quality_gate(spark, dirty, root, run_id="0002")
+    assert {t for t, state in second.items() if state == "blocked"} == {
+        "stg_clientes", "fct_transacoes", "dim_clientes"}
+    assert sorted(map(tuple, catalog.read("fct_transacoes").collect())) == [
+        (10, 1, "pj", 5.0, "credito"), (11, 2, "varejo", 7.5, "debito")]
+    assert [tuple(r)[:4] for r in catalog.read("stg_transacoes").collect()] == [
+        (10, 1, 6.0, "credito")]
+    assert [r["valor_fatura"] for r in catalog.read("stg_cartao").collect()] == [99.0]
+
+
+def test_empty_bronze_builds_empty_tables_that_pass(spark):
+    status, results = quality.quality_gate(spark, bronze_tables(spark, [], [], []),
+                                           new_run_dir(spark, "gate-empty"))
+    assert set(status.values()) == {"published"}
+    assert {r["failures"] for r in results.collect()} == {0}
+
+
+def test_clean_gold_sets_failing_rows_aside(spark):
+    bronze = bronze_tables(
+        spark, [(1, " PJ", 500.0), (2, "governo", 700.0), (3, "pj", None)],
+        [(1, 10.5, 0), (2, 1.0, 5), (4, 1.0, 5)],
+        [(10, 1, 5.0, "Credito"), (11, 2, 7.5, "debito"), (12, 1, 1.0, "pix"),
+         (13, 1, None, "debito"), (None, 1, 3.0, "debito"), (14, None, 2.0, "debito")])
+    root = new_run_dir(spark, "clean-gold-test")
+    fact = publication.publish_clean_gold(bronze, root)
+    assert [tuple(r) for r in fact.collect()] == [(10, 1, "pj", 5.0, "credito")]
+    assert [tuple(r) for r in serving.published(spark, root, "dim_clientes").collect()] == [
+        (1, "pj", 500, 10.5, 0)]
+    rejected = Catalog(spark, root).read(publication.REJECTED_ROWS)
+    assert sorted((r["table_name"], r["verificacao"]) for r in rejected.collect()) == [
+        ("stg_cartao", "id_cliente relationships"), ("stg_cartao", "id_cliente relationships"),
+        ("stg_clientes", "score_credito not_null"), ("stg_clientes", "segmento accepted_values"),
+        ("stg_transacoes", "id_cliente relationships"),
+        ("stg_transacoes", "id_cliente relationships"),
+        ("stg_transacoes", "id_transacao not_null"), ("stg_transacoes", "tipo accepted_values")]
+
+
+def test_only_the_newest_versions_stay_readable(spark):
+    loads = [bronze_tables(spark, [(k, "pj", 1.0)], [], [(k, k, 2.0, "debito")],
+                           dt.datetime(2024, k, 1)) for k in (1, 2, 3)]
+    bronze = {name: loads[0][name].union(loads[1][name]).union(loads[2][name])
+              for name in layers.BRONZE_TABLES}
+    root = new_run_dir(spark, "retention-test")
+    tables = publication.keep_versions(bronze, root, keep=2)
+    got = {(r["table_name"], r["versao"].month): (r["n_rows"], r["mantida"])
+           for r in tables.versions().collect()}
+    assert len(got) == 18
+    assert [got["fct_transacoes", k] for k in (1, 2, 3)] == [(1, False), (2, True), (3, True)]
+    assert got["stg_cartao", 3] == (0, True)
+    assert tables.read("fct_transacoes", dt.datetime(2024, 2, 1)).count() == 2
+    assert serving.published(spark, root, "fct_transacoes").count() == 3
+    with pytest.raises(KeyError):
+        tables.read("fct_transacoes", dt.datetime(2024, 1, 1))

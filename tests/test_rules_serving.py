@@ -111,3 +111,20 @@ def test_json_export_round_trip(spark, data_dir, scale):
     key = ("id_transacao", "id_cliente", "segmento", "valor", "tipo")
     assert Counter(tuple(p[k] for k in key) for p in parsed) == \
         Counter(tuple(r[k] for k in key) for r in fact)
+
+
+def test_document_chunks_hold_every_transaction_of_a_heavy_customer(spark):
+    dim = spark.createDataFrame([(1, "pj", 5, 1.0, 0), (1, "pj", 5, 1.0, 0), (2, None, None, None, None),
+                                 (None, "pj", 1, None, None)], layers.SCHEMAS["dim_clientes"])
+    fact = spark.range(1007).selectExpr(
+        "cast(id / 2 as int) id_transacao", "1 id_cliente", "'pj' segmento", "1D valor", "'debito' tipo")
+    rows = serving.customer_document_chunks(
+        dim, fact.union(fact.selectExpr("id_transacao", "9", "segmento", "valor", "tipo")), 50).collect()
+    heavy = sorted((r for r in rows if r["id_cliente"] == 1), key=lambda r: r["parte"])
+    assert [r["parte"] for r in heavy] == list(range(1, 22))
+    assert [r["n_transacoes"] for r in heavy] == [50] * 20 + [7]
+    assert {r["n_partes"] for r in heavy} == {21}
+    assert sorted(t["id_transacao"] for r in heavy for t in r["transacoes"]) == \
+        sorted(k // 2 for k in range(1007))
+    assert [tuple(r)[:4] + (r["transacoes"],) for r in rows if r["id_cliente"] != 1] == [
+        (2, 1, 1, 0, [])]
