@@ -85,25 +85,32 @@ class MultiIndex:
 def build_index(sample: np.ndarray, vectors: int, least_cosine: float) -> MultiIndex:
     """An index for so many ``vectors``, learned from unit vectors among them.
 
-    The number of visits is the smallest at which ``TARGET_RECALL`` of the sample's vectors share
-    a cell with a made-up neighbour whose cosine is exactly ``least_cosine``.
+    The number of visits is the smallest at which ``TARGET_RECALL`` of the vectors set aside from
+    learning share a cell with a made-up neighbour whose cosine is exactly ``least_cosine``; the
+    vectors that shaped the codebooks would share cells more often than others. Where that takes
+    more than ``MAX_VISITS``, or so many that comparing all pairs is less work, the grid is made
+    coarser. The coarsest has one cell, in which every two vectors meet.
     """
     random = np.random.default_rng(0)
     cut = sample.shape[1] // 2
-    size = int(np.clip(np.sqrt(vectors / ROWS_PER_CELL), 1, min(MAX_CODEWORDS, len(sample))))
-    halves = k_means(sample[:, :cut], size, random), k_means(sample[:, cut:], size, random)
-    probe = sample[:2000]
-    aside = random.normal(size=probe.shape)
-    aside -= (aside * probe).sum(axis=1, keepdims=True) * probe
-    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
-    near = least_cosine * probe + np.sqrt(1 - least_cosine ** 2) * aside
-    index = MultiIndex(halves, 1)
-    while index.visits < min(size * size, MAX_VISITS):
-        own, other = index.cells(probe), index.cells(near)
-        if (own[:, :, None] == other[:, None, :]).any(axis=(1, 2)).mean() >= TARGET_RECALL:
-            break
-        index.visits = min(index.visits + max(index.visits // 4, 1), size * size)
-    return index
+    sample = sample[random.permutation(len(sample))]
+    aside = min(2000, len(sample) // 2)
+    probe, learn = sample[:aside], sample[aside:]
+    size = int(np.clip(np.sqrt(vectors / ROWS_PER_CELL), 1, min(MAX_CODEWORDS, len(learn))))
+    while size > 1:
+        index = MultiIndex((k_means(learn[:, :cut], size, random),
+                            k_means(learn[:, cut:], size, random)), 1)
+        across = random.normal(size=probe.shape)
+        across -= (across * probe).sum(axis=1, keepdims=True) * probe
+        across /= np.maximum(np.linalg.norm(across, axis=1, keepdims=True), 1e-12)
+        near = least_cosine * probe + np.sqrt(1 - least_cosine ** 2) * across
+        while index.visits <= min(size, MAX_VISITS):
+            own, other = index.cells(probe), index.cells(near)
+            if (own[:, :, None] == other[:, None, :]).any(axis=(1, 2)).mean() >= TARGET_RECALL:
+                return index
+            index.visits += max(index.visits // 4, 1)
+        size //= 2
+    return MultiIndex((sample[:1, :cut], sample[:1, cut:]), 1)
 
 
 def compared(rows: pd.DataFrame, least_cosine: float) -> pd.DataFrame:

@@ -96,3 +96,32 @@ def test_vectors_link_as_all_pairs_do(spark):
     assert all(rows[k].n_links <= near[k].sum() for k in range(243))
     assert rows[240].component_id == rows[0].component_id == 0
     assert embedding_dedup.near_duplicate_vectors(spark, table.where("false")).count() == 0
+
+
+@pytest.mark.parametrize(("width", "least_cosine"), [(64, 0.9), (256, 0.9), (64, 0.3)])
+def test_index_of_many_cells_reaches_its_recall(width, least_cosine):
+    random = np.random.default_rng(6)
+    vectors = random.normal(size=(6000, width))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = vectors[5000:] + random.normal(0, 0.45 / width ** 0.5, (1000, width))
+    near /= np.linalg.norm(near, axis=1, keepdims=True)
+    index = embedding_dedup.build_index(vectors[:5000], 2_000_000, least_cosine)
+    a, b = np.nonzero(vectors[5000:] @ near.T >= least_cosine)
+    one, other = index.cells(vectors[5000:])[a], index.cells(near)[b]
+    found = [len(np.intersect1d(*cells)) > 0 for cells in zip(one, other)]
+    assert len(found) > 500 and np.mean(found) >= 0.95
+    assert least_cosine < 0.9 or len(index.halves[0]) ** 2 > 500
+
+
+def test_vectors_in_many_cells_link_as_all_pairs_do(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "ROWS_PER_CELL", 5)
+    random = np.random.default_rng(7)
+    vectors = np.repeat(random.normal(size=(1000, 64)), 3, axis=0) + random.normal(0, 0.3, (3000, 64))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())),
+                                  "vec_id long, embedding array<double>")
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = vectors @ vectors.T >= 0.9
+    np.fill_diagonal(near, False)
+    rows = embedding_dedup.near_duplicate_vectors(spark, table).collect()
+    assert all(row.n_links <= near[row.vec_id].sum() for row in rows)
+    assert sum(row.n_links for row in rows) >= 0.95 * near.sum() > 0
