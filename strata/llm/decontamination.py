@@ -1,10 +1,11 @@
 """Benchmark passages in documents, found by spaced-seed hashing.
 
-A seed is a mask over 12 consecutive words of which 8 count and 4 are ignored, so a passage is
-still found when words at ignored places were replaced. Every window of the benchmark is hashed
-under each mask, and so is every window of every document. Where two hashes agree, document and
-item are laid side by side at that place, and the longest stretch in which at least four of
-five words agree is measured around the hit.
+A seed is a mask over up to 13 consecutive words of which 6 count and the others are ignored, so a
+passage is still found when words at ignored places were replaced. Every window of the benchmark
+is hashed under each mask, and so is every window of every document. The masks are chosen so that
+every passage of 13 words or more with four of five words equal agrees under one of them. Where
+two hashes agree, document and item are laid side by side at that place, and the stretch in which
+at least four of five words agree is measured around the hit.
 
 A benchmark is small beside a corpus. Its hashes travel to the tasks in blocks of bounded size,
 and documents are read once per block, without a shuffle.
@@ -25,9 +26,8 @@ from pyspark.sql import functions as F
 from strata.llm.tables import keep_rows
 from strata.sources.tables import read_source
 
-MASKS = ("111010011011", "110110101101", "101101110011")
-SPAN = len(MASKS[0])
-LEAST_AGREEMENT = 0.8
+MASKS = ("1101111", "11010001011", "1110001000101")
+EQUAL_PER_OTHER = 4
 LEAST_WORDS = 13
 WORDS_PER_BLOCK = 500_000
 FILTER_BITS = 24
@@ -73,17 +73,16 @@ class SeedIndex:
                     sides[int(self.owners[k])].add(int(place - self.places[k]))
         for owner, shifts in sides.items():
             item_id, item = self.items[owner]
-            start, words, equal = max((overlap(codes, item, shift) for shift in shifts),
-                                      key=lambda found: (found[2], -found[0]))
-            if equal >= LEAST_WORDS * LEAST_AGREEMENT and words >= LEAST_WORDS:
-                yield item_id, start, words, equal
+            found = [place for shift in shifts if (place := overlap(codes, item, shift))]
+            if found:
+                yield item_id, *max(found, key=lambda place: (place[2], -place[0]))
 
 
 def window_hashes(codes: np.ndarray) -> Iterator[np.ndarray]:
     """For each mask, the hash of the window that starts at every word; code 0 is a word that
     no item has."""
-    count = max(len(codes) - SPAN + 1, 0)
     for mask in MASKS:
+        count = max(len(codes) - len(mask) + 1, 0)
         mixed = np.full(count, int(mask, 2), np.uint64)
         for k in (k for k, bit in enumerate(mask) if bit == "1"):
             mixed = (mixed ^ codes[k:k + count].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
@@ -91,19 +90,26 @@ def window_hashes(codes: np.ndarray) -> Iterator[np.ndarray]:
         yield mixed
 
 
-def overlap(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
+def overlap(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
     """The best stretch with the item's first word at ``shift``: start, words, equal words.
 
-    A stretch gains one point per equal word and loses four per other one, so any with points
-    agrees in more than four of five words.
+    A stretch gains one point per equal word and loses four per other one, so four of five words
+    agree in any that loses nothing. The one with most points is best. Where it has fewer than
+    ``LEAST_WORDS``, the longest that loses nothing counts instead: a changed word near an end
+    costs more than the few equal words beyond it bring. None if that is too short as well.
     """
     low, high = max(shift, 0), min(shift + len(item), len(document))
     equal = document[low:high] == item[low - shift:high - shift]
-    points = np.concatenate(([0.0], np.cumsum(
-        np.where(equal, 1.0, -LEAST_AGREEMENT / (1 - LEAST_AGREEMENT)))))
+    points = np.concatenate(([0], np.cumsum(np.where(equal, 1, -EQUAL_PER_OTHER))))
     lowest = np.minimum.accumulate(points)
     end = int(np.argmax(points - lowest))
     start = int(np.argmin(points[:end + 1]))
+    if end - start < LEAST_WORDS:
+        starts = np.searchsorted(-lowest, -points)
+        end = int(np.argmax(np.arange(len(points)) - starts))
+        start = int(starts[end])
+    if end - start < LEAST_WORDS:
+        return None
     return low + start, end - start, int(equal[start:end].sum())
 
 
@@ -122,7 +128,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
     """``(doc_id, item_id, first_word, words, equal_words)`` per document and item it quotes.
 
     An overlap has 13 words or more, at least four of five equal. Null and empty texts, and items
-    shorter than a seed, match nothing. Repeated rows are reported each.
+    of fewer words, match nothing. Repeated rows are reported each.
     """
     ids = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                       F.col(text_column).cast("string").alias("text"))

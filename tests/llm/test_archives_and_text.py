@@ -1,5 +1,7 @@
 """Web archives, text classifiers, benchmark passages, shards and preference pairs."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 
@@ -63,6 +65,29 @@ def test_passages_are_found_despite_replaced_words(spark):
     assert [tuple(row) for row in found] == [(1, 7, 1, 40, 39)]
 
 
+@pytest.mark.parametrize(("length", "changed"), [(15, [3]), (20, [3, 16]), (15, [1, 7, 13]),
+                                                 (13, [0]), (13, [12])])
+def test_short_passages_are_found_with_words_changed_near_their_ends(length, changed):
+    item = [f"word{k}" for k in range(length)]
+    quoted = ["other" if k in changed else word for k, word in enumerate(item)]
+    index = decontamination.SeedIndex([(7, " ".join(item))])
+    found = list(index.matches("start " + " ".join(quoted) + " end"))
+    assert found == [(7, 1, length, length - len(changed))]
+    assert not list(index.matches(" ".join(item[:12])))
+
+
+def test_seeds_hit_every_passage_that_agrees_enough():
+    # A longer passage holds one of 13 to 25 words that agrees as well.
+    for length in range(13, 26):
+        changed = np.array([sum(1 << k for k in places)
+                            for places in combinations(range(length), length // 5)])
+        hit = np.zeros(len(changed), bool)
+        for mask in decontamination.MASKS:
+            for at in range(length - len(mask) + 1):
+                hit |= changed & (int(mask[::-1], 2) << at) == 0
+        assert hit.all()
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{k}" for k in range(10)]
     before, after = sharding.lookup_table(names, 1009), sharding.lookup_table(names[:-1], 1009)
