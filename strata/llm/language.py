@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tables import in_fold, keep_rows, sampled
+from strata.llm.tables import in_fold, keep_rows
 from strata.sources.tables import read_source
 
 UNKNOWN = "und"
@@ -165,11 +165,16 @@ def calibrate(model: LanguageModel, logits: np.ndarray, labels: np.ndarray) -> N
     model.reject_below = float(min(np.quantile(scores, REJECTED_SHARE), REJECT_AT_MOST))
 
 
-def train_on(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-             language_column: str = "lang", documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """A model from about ``documents`` rows of ``docs`` with a text and a language."""
+def train_on(docs: DataFrame, text_column: str = "text", language_column: str = "lang",
+             documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
+    """A model from about ``documents`` rows of ``docs`` with a text and a language, never more.
+
+    Rows are drawn one by one, whatever their ids.
+    """
     usable = docs.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull())
-    rows = sampled(usable, id_column, documents).select(text_column, language_column).toPandas()
+    share = min(documents / max(usable.count(), 1), 1.0)
+    rows = (usable.select(text_column, language_column).sample(share, seed=0).limit(documents)
+            .toPandas())
     if rows.empty:
         return LanguageModel([UNKNOWN], np.ones((BUCKETS + 1, 2), np.float32), np.zeros(1))
     return train(rows[text_column].tolist(), rows[language_column].tolist())

@@ -53,6 +53,15 @@ def test_languages_of_unseen_texts(spark):
     assert all((found[k].lang_pred, found[k].accepted) == ("und", False) for k in (900, 901))
 
 
+@pytest.mark.parametrize("doc_id", ["null", "7"])
+def test_training_sample_is_bounded_whatever_the_ids(spark, monkeypatch, doc_id):
+    docs = spark.range(2000).selectExpr(f"cast({doc_id} as long) as doc_id", "'some text' as text",
+                                        "if(id % 2 = 0, 'xx', 'yy') as lang")
+    monkeypatch.setattr(language, "train", lambda texts, languages: languages)
+    languages = language.train_on(docs, documents=100)
+    assert 50 < len(languages) <= 100 and set(languages) == {"xx", "yy"}
+
+
 def test_passages_are_found_despite_replaced_words(spark):
     words = [f"word{k}" for k in range(40)]
     changed = words.copy()
