@@ -1,13 +1,9 @@
-"""Merging loads into a current-state table, one row per key.
+"""Current-state tables, one row per key, from loads that correct each other.
 
-A load's rows are first reduced to one winner per key (the load's own tie order), then
-merged with the stored state: the row with the later load instant wins, and the count
-of versions seen for the key adds up. Applying loads one at a time in load order gives
-the same table as taking the latest row of every key over all loads at once.
-
-Each merge is one shuffle on the key (the load's winners and the state meet in one
-aggregation, with map-side partial combining), and the merged state is written as a new
-version folder, so a table is never overwritten while it is being read.
+A load's rows are first reduced to one winner per key (the load's own tie order). The row of the
+latest load that holds a key is its current one, and the versions seen for the key add up. Both
+steps are aggregations with map-side partial combining, so a key repeated many times leaves every
+map task as a single row.
 """
 
 from __future__ import annotations
@@ -20,33 +16,21 @@ from pyspark.sql import functions as F
 from strata.operators import dedup
 
 VERSIONS = "n_versoes"
-_NEW = "_from_load"
 
 
-def load_winners(load: DataFrame, key: str, ties: Sequence[str],
+def load_winners(rows: DataFrame, keys: Sequence[str], ties: Sequence[str],
                  columns: Sequence[Column]) -> DataFrame:
-    """One row per non-NULL key of ``load``: the row that sorts first by ``ties``
-    (ascending, NULLs last), projected to ``columns``, with the number of load rows
-    holding the key.
-
-    One aggregation with ``min_by``, so a key repeated many times is folded map-side.
-    """
-    row = F.struct(*columns)
-    winners = (load.where(F.col(key).isNotNull()).groupBy(key)
-               .agg(F.min_by(row, dedup.order_key(load, ties)).alias("_row"),
+    """One row per value of ``keys``, the first of them not NULL: the row that sorts first by
+    ``ties`` (ascending, NULLs last), projected to ``columns``, with the number of its rows."""
+    winners = (rows.where(F.col(keys[0]).isNotNull()).groupBy(*keys)
+               .agg(F.min_by(F.struct(*columns), dedup.order_key(rows, ties)).alias("_row"),
                     F.count("*").alias(VERSIONS)))
-    names = [c for c in winners.schema["_row"].dataType.names]
-    return winners.select(*[F.col("_row")[c].alias(c) for c in names], VERSIONS)
-
-
-def merge(state: DataFrame, winners: DataFrame, key: str, time_col: str) -> DataFrame:
-    """Merge a load's winners into ``state``; both have the same columns plus versions."""
-    value_cols = [c for c in state.columns if c not in (key, VERSIONS)]
-    both = (state.withColumn(_NEW, F.lit(False))
-            .unionByName(winners.withColumn(_NEW, F.lit(True))))
-    ranking = F.struct(F.col(time_col), F.col(_NEW))
-    row = F.struct(*[F.col(c) for c in value_cols])
-    merged = both.groupBy(key).agg(F.max_by(row, ranking).alias("_row"),
-                                   F.sum(VERSIONS).alias(VERSIONS))
-    return merged.select(key, *[F.col("_row")[c].alias(c) for c in value_cols],
-                         F.col(VERSIONS).cast("bigint").alias(VERSIONS))
+    return winners.select("_row.*", VERSIONS)
+
+
+def latest(winners: DataFrame, key: str, time_col: str) -> DataFrame:
+    """The row of each key with the greatest ``time_col``, and its versions over all rows."""
+    values = [c for c in winners.columns if c not in (key, VERSIONS)]
+    merged = winners.groupBy(key).agg(F.max_by(F.struct(*values), time_col).alias("_row"),
+                                      F.sum(VERSIONS).alias(VERSIONS))
+    return merged.select(key, "_row.*", F.col(VERSIONS).cast("bigint").alias(VERSIONS))

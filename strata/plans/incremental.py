@@ -2,11 +2,15 @@
 
 A load is the set of rows sharing one ``_ingested_at``. ``IncrementalTransactions``
 appends each load to Bronze history and adds only keys no earlier load held to both
-transaction sides, so after the last load the sides equal a full rebuild. Every load is
-written to partitions named after it with dynamic partition overwrite, and a load is
+transaction sides, so after the last load the sides equal a full rebuild. Earlier keys come from
+a store split by ranges of ids, of which a load reads only those that its own ids fall in.
+Every load is written to partitions named after it with dynamic partition overwrite, and a load is
 recorded as applied only after its data is written: rerunning a load rewrites the same
 partitions instead of adding copies, and a stopped run resumes at the first load not
-recorded. The customer and card tables are current-state tables merged load by load.
+recorded.
+
+``CurrentRows`` keeps the customer and card tables: a load adds one row per key it holds, and the
+current state is the latest of them.
 
 Spark's driver loops over the load instants only (a handful of rows); every load's work is a
 distributed job.
@@ -16,12 +20,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import normalize_label, to_int
-from strata.operators import dedup, quarantine, upsert
+from strata.operators import quarantine, seen_keys, upsert
 from strata.plans import banking
 from strata.session import new_run_dir
 from strata.sources.tables import read_or_empty, read_source
@@ -59,14 +63,16 @@ def _write_partition(df: DataFrame, path: str) -> None:
 class IncrementalTransactions:
     """Transaction tables under ``root`` built load by load."""
 
-    def __init__(self, spark: SparkSession, root: str,
-                 sentinels=(banking.SENTINEL,)):
+    def __init__(self, spark: SparkSession, root: str, sentinels=(banking.SENTINEL,),
+                 range_size: int = seen_keys.RANGE_SIZE):
         self.spark = spark
         self.root = root.rstrip("/")
         self.sentinels = tuple(sentinels)
         self.bronze_path = f"{self.root}/bronze/transacoes"
         self.tagged_path = f"{self.root}/silver/transacoes_tagged"
         self.log_path = f"{self.root}/loads"
+        self.keys = seen_keys.SeenKeys(spark, f"{self.root}/silver/transacoes_chaves", LOAD,
+                                       T.StringType(), range_size)
 
     def log(self) -> DataFrame:
         return read_or_empty(self.spark, self.log_path, LOG_SCHEMA)
@@ -78,10 +84,9 @@ class IncrementalTransactions:
         """Both sides of every stored load, with the load's name."""
         return read_or_empty(self.spark, self.tagged_path, TAGGED_SCHEMA)
 
-    def new_rows(self, kept: DataFrame, before: str) -> DataFrame:
-        """Kept rows whose key no load before ``before`` kept; the NULL key is a key."""
-        return dedup.drop_seen(kept, "_key", self.tagged().where(F.col(LOAD) < F.lit(before)),
-                               "id_transacao")
+    def new_rows(self, kept: DataFrame, new_keys: DataFrame) -> DataFrame:
+        """Kept rows whose key no earlier load held; the NULL key is a key."""
+        return seen_keys.held_by(kept, "_key", new_keys)
 
     def apply(self, raw: DataFrame, instant: dt.datetime) -> None:
         """Apply the rows of one load; a load already recorded is left as it is.
@@ -115,17 +120,17 @@ class IncrementalTransactions:
     def _apply_stored(self, bronze: DataFrame, instant: dt.datetime) -> None:
         """Add the new keys of one Bronze partition to both sides and record the load.
 
-        The log sets the ids that are new in the raw rows against the rows that were stored.
+        The log sets the ids that are new in the raw rows against the rows that were stored; the
+        NULL id stands for no source row.
         """
         name = load_id(instant)
         load = bronze.where(F.col(LOAD) == name).drop(LOAD)
-        kept = banking.kept_transactions(load)
-        kept = kept.withColumn("_key", to_int("id_transacao", kept.schema["id_transacao"].dataType))
-        tagged = banking.tag_kept(self.new_rows(kept, name).drop("_key"), self.sentinels)
+        key = to_int("id_transacao", load.schema["id_transacao"].dataType).alias("_key")
+        new_keys = self.keys.add(load.select(key), "_key", name)
+        kept = banking.kept_transactions(load).select("*", key)
+        tagged = banking.tag_kept(self.new_rows(kept, new_keys).drop("_key"), self.sentinels)
         _write_partition(tagged.withColumn(LOAD, F.lit(name)), self.tagged_path)
-        ids = load.select("id_transacao").where("id_transacao is not null").distinct()
-        source = dedup.drop_seen(ids, "id_transacao", bronze.where(F.col(LOAD) < name),
-                                 "id_transacao").count()
+        source = new_keys.where("chave is not null").count()
         stored = self.tagged().where(F.col(LOAD) == name).count()
         self.spark.createDataFrame([(name, instant, source, stored)], LOG_SCHEMA).coalesce(
             1).write.mode("append").parquet(self.log_path)
@@ -143,17 +148,27 @@ class IncrementalTransactions:
                                  (F.col("n_origem") == F.col("n_processado")).alias("passed"))
 
 
-def _merge_loads(spark: SparkSession, raw: DataFrame, root: str, key: str,
-                 ties: list[str], columns, empty_schema: T.StructType) -> DataFrame:
-    """Merge the loads of ``raw`` one at a time; returns the final stored state."""
-    state = spark.createDataFrame([], empty_schema)
-    for k, instant in enumerate(load_instants(raw)):
-        load = raw.where(F.col("_ingested_at") == F.lit(instant))
-        winners = upsert.load_winners(load, key, ties, columns)
-        path = f"{root}/v{k:05d}"
-        upsert.merge(state, winners, key, "_ingested_at").write.mode("overwrite").parquet(path)
-        state = spark.read.schema(empty_schema).parquet(path)
-    return state
+class CurrentRows:
+    """One current row per key under ``root``; a later load replaces what an earlier one said.
+
+    A load writes only its own rows, one per key, in a partition named after it. The state is the
+    latest row of each key, with the number of raw rows that held the key.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, ties: list[str],
+                 schema: T.StructType):
+        self.spark, self.path, self.key, self.ties = spark, root.rstrip("/"), key, ties
+        self.schema = T.StructType([*schema.fields, T.StructField(LOAD, T.StringType())])
+
+    def add(self, raw: DataFrame, columns: list[Column]) -> None:
+        """Add every load of ``raw``, all in one pass; loads added before are replaced."""
+        winners = upsert.load_winners(raw, [self.key, "_ingested_at"], self.ties, columns)
+        name = F.date_format("_ingested_at", "yyyyMMdd'T'HHmmssSSSSSS")
+        _write_partition(winners.withColumn(LOAD, name), self.path)
+
+    def read(self) -> DataFrame:
+        return upsert.latest(read_or_empty(self.spark, self.path, self.schema).drop(LOAD),
+                             self.key, "_ingested_at")
 
 
 CUSTOMER_STATE = T.StructType([*banking.CUSTOMER_SCHEMA.fields,
@@ -163,23 +178,25 @@ CARD_STATE = T.StructType([*banking.CARD_SCHEMA.fields,
 
 
 def customer_upsert(raw: DataFrame, root: str) -> DataFrame:
-    """One current row per customer id, merged load by load."""
+    """One current row per customer id, from its latest load."""
     columns = [to_int("id_cliente", raw.schema["id_cliente"].dataType).alias("id_cliente"),
                normalize_label("segmento").alias("segmento"),
                to_int("score_credito", raw.schema["score_credito"].dataType).alias("score_credito"),
                F.col("_ingested_at").cast("timestamp").alias("_ingested_at")]
-    return _merge_loads(raw.sparkSession, raw, root, "id_cliente", CUSTOMER_TIES, columns,
-                        CUSTOMER_STATE)
+    table = CurrentRows(raw.sparkSession, root, "id_cliente", CUSTOMER_TIES, CUSTOMER_STATE)
+    table.add(raw, columns)
+    return table.read()
 
 
 def card_upsert(raw: DataFrame, root: str) -> DataFrame:
-    """One current row per card holder, merged load by load."""
+    """One current row per card holder, from the latest load."""
     columns = [to_int("id_cliente", raw.schema["id_cliente"].dataType).alias("id_cliente"),
                F.col("valor_fatura").cast("double").alias("valor_fatura"),
                to_int("dias_atraso", raw.schema["dias_atraso"].dataType).alias("dias_atraso"),
                F.col("_ingested_at").cast("timestamp").alias("_ingested_at")]
-    return _merge_loads(raw.sparkSession, raw, root, "id_cliente", CARD_TIES, columns,
-                        CARD_STATE)
+    table = CurrentRows(raw.sparkSession, root, "id_cliente", CARD_TIES, CARD_STATE)
+    table.add(raw, columns)
+    return table.read()
 
 
 # Jobs over a folder of delivered tables.

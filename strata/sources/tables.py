@@ -34,16 +34,6 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a Parquet folder, or None when it was never written."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
-
-
 class Warehouse:
     """Tables of one warehouse root, addressed by layer and name."""
 

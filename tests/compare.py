@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 from collections import Counter
 from decimal import Decimal
@@ -46,6 +48,14 @@ def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
+def plan_text(df) -> str:
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
 def multiset(rows) -> Counter:
     return Counter(tuple(_canon(v) for v in row) for row in rows)
 

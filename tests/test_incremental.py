@@ -7,10 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import seen_keys
 from strata.plans import customers, incremental
 from strata.plans.reference_sql import reference_sql
 from strata.session import new_run_dir
-from tests.compare import assert_same_rows, multiset
+from tests.compare import assert_same_rows, multiset, plan_text
 
 JAN, FEB = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
 
@@ -66,6 +67,33 @@ def test_upsert_matches_after_each_prefix_of_loads(spark, data_dir):
         multiset(customers.current_customers(prefix).collect())
 
 
+def test_later_loads_added_on_their_own(spark, data_dir):
+    raw = spark.read.parquet(f"{data_dir}/odd/cartao.parquet")
+    middle = incremental.load_instants(raw)[1]
+    root = new_run_dir(spark, "upsert-later")
+    incremental.card_upsert(raw.where(F.col("_ingested_at") <= F.lit(middle)), root)
+    merged = incremental.card_upsert(raw.where(F.col("_ingested_at") > F.lit(middle)), root)
+    assert_same_rows(merged, f"{data_dir}/odd", reference_sql("card_upsert"))
+
+
+def test_a_small_load_reads_only_the_keys_near_its_own(spark, data_dir):
+    source = f"{data_dir}/sf0.001"
+    raw = spark.read.parquet(f"{source}/transacoes.parquet")
+    tables = incremental.IncrementalTransactions(spark, new_run_dir(spark, "near-keys"), range_size=200)
+    tables.run(raw)
+    assert_same_rows(tables.trusted(), source, reference_sql("silver_transactions"))
+    assert_same_rows(tables.rejected(), source, reference_sql("silver_quarantine"))
+    keys = tables.keys.stored()
+    assert keys.count() == raw.select("id_transacao").distinct().count()
+    some = keys.where("chave is not null").orderBy("chave").limit(3)
+    near = tables.keys.near(some, "9")
+    assert some.count() == near.join(some, "chave").count()
+    assert near.count() <= 200 < keys.count() / 5
+    # The range is a partition filter, so other ranges are not read at all.
+    filters = plan_text(near).split("PartitionFilters: ")[1].split("]")[0]
+    assert seen_keys.RANGE in filters, filters
+
+
 def test_upsert_values(spark):
     rows = [(1, "PJ ", 500.0, JAN), (1, "varejo", 610.0, FEB), (1, "pj", None, FEB),
             (2, None, 400.5, JAN), (2, None, 400.5, JAN), (None, "pj", 1.0, JAN)]
@@ -85,7 +113,7 @@ def test_empty_table_gives_empty_sides(spark, data_dir):
 def test_reconciliation_notices_lost_rows(spark, data_dir, monkeypatch):
     raw = spark.read.parquet(f"{data_dir}/sf0.001/transacoes.parquet")
     tables = incremental.IncrementalTransactions(spark, new_run_dir(spark, "lossy-test"))
-    monkeypatch.setattr(tables, "new_rows", lambda kept, before: kept.where("_key % 2 = 0"))
+    monkeypatch.setattr(tables, "new_rows", lambda kept, new: kept.where("_key % 2 = 0"))
     first, second = incremental.load_instants(raw)[:2]
     tables.apply(raw, second)
     row = tables.log().first()

@@ -6,22 +6,14 @@ across a third of the input.
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
-import io
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from strata.plans import banking, layers, serving
 from strata.session import new_run_dir
-
-
-def plan_text(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain()
-    return out.getvalue()
+from tests.compare import plan_text
 
 
 def test_dedup_limits_each_key_before_the_shuffle(spark, data_dir):
