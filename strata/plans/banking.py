@@ -122,8 +122,12 @@ def tagged_transactions(bronze: DataFrame,
     return tag_kept(kept, sentinels)
 
 
-def tag_kept(kept: DataFrame, sentinels: Sequence[float] = (SENTINEL,)) -> DataFrame:
-    """Tag and type deduplicated raw transactions (see ``tagged_transactions``)."""
+def tag_kept(kept: DataFrame, sentinels: Sequence[float] = (SENTINEL,),
+             also: Sequence[str] = ()) -> DataFrame:
+    """Tag and type deduplicated raw transactions (see ``tagged_transactions``).
+
+    ``also`` names raw columns to keep as they are.
+    """
     tagged = quarantine.tag(kept, transaction_rules(sentinels))
     return tagged.select(
         to_int("id_transacao", _type_of(kept, "id_transacao")).alias("id_transacao"),
@@ -133,6 +137,7 @@ def tag_kept(kept: DataFrame, sentinels: Sequence[float] = (SENTINEL,)) -> DataF
         F.col("lado"),
         F.col("motivo_rejeicao"),
         F.col("_ingested_at").cast("timestamp").alias("_ingested_at"),
+        *also,
     )
 
 

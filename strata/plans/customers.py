@@ -1,4 +1,5 @@
-"""Customers over time: their current state, their history, and overdue bills by segment.
+"""Customers over time: their current state, their history, their segment when a transaction
+happened, and overdue bills by segment.
 
 Customers and card bills are sent again when they are corrected. The current state of a customer
 is the row of its latest load; the history keeps every state with the period in which it held.
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import money_sum, ratio
-from strata.operators import dedup
+from strata.operators import dedup, quarantine
+from strata.operators.as_of import as_of
 from strata.plans import banking
 from strata.sources.tables import read_source
 
@@ -53,6 +55,20 @@ def customer_history(raw: DataFrame) -> DataFrame:
         F.lead("_ingested_at").over(by_customer).alias("valido_ate"))
 
 
+def segment_at_event(raw_transactions: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Each trusted transaction with the segment that its customer had when it happened.
+
+    Without an event time, the load time decides. Transactions before the customer's first version
+    take that one; ``valido_de`` tells which version was used.
+    """
+    trusted = quarantine.trusted_side(
+        banking.tag_kept(banking.kept_transactions(raw_transactions), also=["dt_transacao"]))
+    found = as_of(trusted, customer_history(raw_customers), "id_cliente",
+                  F.coalesce("dt_transacao", "_ingested_at"), "valido_de", ["segmento"])
+    return found.select("id_transacao", "id_cliente", "segmento", "valor", "tipo", "dt_transacao",
+                        "valido_de")
+
+
 def overdue_by_segment(raw_customers: DataFrame, raw_cards: DataFrame) -> DataFrame:
     """Current customers with a card, by segment and days overdue, and their bills.
 
@@ -76,6 +92,11 @@ def customer_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_history(read_source(spark, source_dir, "clientes"))
 
 
+def fact_segment_at_event_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segment_at_event(read_source(spark, source_dir, "transacoes"),
+                            read_source(spark, source_dir, "clientes"))
+
+
 def overdue_by_segment_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return overdue_by_segment(read_source(spark, source_dir, "clientes"),
                               read_source(spark, source_dir, "cartao"))
