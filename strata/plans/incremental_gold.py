@@ -68,13 +68,11 @@ class IncrementalGold:
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(LOAD).parquet(f"{self.root}/silver/{table}"))
         joins = self._joins()
-        previous = done[-1] if done else None
         for load in map(load_id, pending):
             for join in joins:
-                join.apply(load, previous)
+                join.apply(load)
             self.spark.createDataFrame([(load,)], LOG_SCHEMA).coalesce(1).write.mode(
                 "append").parquet(self.log_path)
-            previous = load
 
     def _read(self, join: int, columns: list[str]) -> DataFrame:
         done = self.applied()

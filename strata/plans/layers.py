@@ -41,6 +41,9 @@ SCHEMAS = {
     "dim_clientes": banking.DIM_SCHEMA,
 }
 
+# Order of the published Gold tables, so that readers find a customer quickly.
+LOOKUP_KEYS = {"fct_transacoes": ["id_cliente", "id_transacao"], "dim_clientes": ["id_cliente"]}
+
 COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                              T.StructField("n_rows", T.LongType())])
 
@@ -85,22 +88,22 @@ def build_silver(bronze: dict[str, DataFrame], wh: Warehouse,
     return built
 
 
-def build_gold(silver: dict[str, DataFrame], wh: Warehouse) -> dict[str, DataFrame]:
-    return {
-        "fct_transacoes": wh.write(
-            banking.fact_transactions(silver["stg_transacoes"], silver["stg_clientes"]),
-            GOLD, "fct_transacoes"),
-        "dim_clientes": wh.write(
-            banking.dim_customers(silver["stg_clientes"], silver["stg_cartao"]),
-            GOLD, "dim_clientes"),
-    }
+def build_gold(silver: dict[str, DataFrame], wh: Warehouse,
+               for_lookups: bool = False) -> dict[str, DataFrame]:
+    """Write both Gold tables; ``for_lookups`` orders them by customer, which costs a shuffle."""
+    gold = {"fct_transacoes": banking.fact_transactions(silver["stg_transacoes"],
+                                                        silver["stg_clientes"]),
+            "dim_clientes": banking.dim_customers(silver["stg_clientes"], silver["stg_cartao"])}
+    return {name: wh.write_clustered(rows, GOLD, name, LOOKUP_KEYS[name]) if for_lookups
+            else wh.write(rows, GOLD, name) for name, rows in gold.items()}
 
 
 def build_layers(bronze: dict[str, DataFrame], wh: Warehouse,
-                 sentinels: Sequence[float] = (banking.SENTINEL,)) -> dict[str, DataFrame]:
+                 sentinels: Sequence[float] = (banking.SENTINEL,),
+                 for_lookups: bool = False) -> dict[str, DataFrame]:
     """Write Silver then Gold from ``bronze``; returns the six stored tables."""
     silver = build_silver(bronze, wh, sentinels)
-    return {**silver, **build_gold(silver, wh)}
+    return {**silver, **build_gold(silver, wh, for_lookups)}
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -72,7 +72,8 @@ def publish_clean_gold(bronze: dict[str, DataFrame], root: str) -> DataFrame:
         ("tipo accepted_values", F.col("tipo").isin(banking.TRANSACTION_TYPES)))
 
     gold = layers.build_gold({"stg_clientes": good_customers, "stg_cartao": accepted(all_cards),
-                              "stg_transacoes": accepted(all_transactions)}, staging)
+                              "stg_transacoes": accepted(all_transactions)}, staging,
+                             for_lookups=True)
     failing = [r for r in quality.run_table_checks(gold).collect() if r["status"] != "pass"]
     if failing:
         raise ValueError(f"clean Gold fails its checks, nothing was published: {failing}")

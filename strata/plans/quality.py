@@ -176,7 +176,7 @@ def stage_check_publish(spark: SparkSession, bronze: dict[str, DataFrame], root:
     """
     run_id = run_id or new_version()
     staging = layers.warehouse(spark, f"{root.rstrip('/')}/staging/{run_id}")
-    built = layers.build_layers(bronze, staging)
+    built = layers.build_layers(bronze, staging, for_lookups=True)
     results = run_checks(built, bronze["transacoes"])
     rows = results.collect()
     status = gate(failing_tables(rows))

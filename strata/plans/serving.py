@@ -1,8 +1,8 @@
 """Reading the Gold tables: listings, lookups, nested customer documents and JSON export.
 
-The functions take a Gold table: ``published`` gives the stored version that readers see, where a
-filter on ``segmento`` or ``id_cliente`` reaches the Parquet scan as a pushed filter and only
-matching row groups are read. The jobs over raw tables keep Gold as a plan, so a page or a row is
+The functions take a Gold table: ``published`` gives the stored version that readers see. It is
+ordered by customer, and a filter on ``id_cliente`` reaches the Parquet scan, so a lookup reads only
+the row groups whose range and Bloom filter can hold the customer. The jobs over raw tables keep Gold as a plan, so a page or a row is
 returned without writing whole tables. A limit is part of these queries' meaning (a page of
 rows), never a way to skip work.
 """

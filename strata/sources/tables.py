@@ -34,6 +34,19 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
+def write_clustered(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Write ``df`` ordered by ``keys``, so that a lookup by the first key reads few row groups.
+
+    Files hold ranges of the keys and are sorted inside. A value of the first key with very many
+    rows is spread over several files by the other keys. Bloom filters tell which row groups do not
+    hold a value that lies in their range.
+    """
+    enabled = "parquet.bloom.filter.enabled"
+    (df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite")
+     .option(f"{enabled}#{keys[0]}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
+     .parquet(path))
+
+
 class Warehouse:
     """Tables of one warehouse root, addressed by layer and name."""
 
@@ -57,6 +70,13 @@ class Warehouse:
         writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def write_clustered(self, df: DataFrame, layer: str, name: str,
+                        keys: Sequence[str]) -> DataFrame:
+        """As ``write``, for a table that is looked up by the first of ``keys``."""
+        path = self.path(layer, name)
+        write_clustered(df, path, keys)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def append(self, df: DataFrame, layer: str, name: str,
                partition_by: Sequence[str] = ()) -> None:
         writer = df.write.mode("append")
