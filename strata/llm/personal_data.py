@@ -398,11 +398,15 @@ def listed(spans: str) -> Column:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def counted(spans: str, kind: str) -> Column:
+    """How many spans are of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data of every document. The counts are of what the patterns find."""
     docs = read_source(spark, source_dir, "documents")
-    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long")
-              .alias(f"n_{kind}") for kind in KINDS]
+    counts = [counted("base", kind).alias(f"n_{kind}") for kind in KINDS]
     return personal_data(docs, train_on(docs)).select(
         "doc_id", *counts, F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"),
         listed("spans").alias("spans"))
