@@ -105,16 +105,16 @@ def test_index_of_many_cells_reaches_its_recall(width, least_cosine):
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     near = vectors[5000:] + random.normal(0, 0.45 / width ** 0.5, (1000, width))
     near /= np.linalg.norm(near, axis=1, keepdims=True)
-    index = embedding_dedup.build_index(vectors[:5000], 2_000_000, least_cosine)
+    index = embedding_dedup.build_index(vectors[:5000], 50_000_000, least_cosine)
     a, b = np.nonzero(vectors[5000:] @ near.T >= least_cosine)
-    one, other = index.cells(vectors[5000:])[a], index.cells(near)[b]
-    found = [len(np.intersect1d(*cells)) > 0 for cells in zip(one, other)]
+    found = embedding_dedup.meet(index.cells(vectors[5000:])[a], index.cells(near)[b])
     assert len(found) > 500 and np.mean(found) >= 0.95
     assert least_cosine < 0.9 or len(index.halves[0]) ** 2 > 500
 
 
 def test_vectors_in_many_cells_link_as_all_pairs_do(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "ROWS_PER_CELL", 5)
+    monkeypatch.setattr(embedding_dedup, "COPY_COST", 1)
     random = np.random.default_rng(7)
     vectors = np.repeat(random.normal(size=(1000, 64)), 3, axis=0) + random.normal(0, 0.3, (3000, 64))
     table = spark.createDataFrame(list(enumerate(vectors.tolist())),
@@ -125,3 +125,15 @@ def test_vectors_in_many_cells_link_as_all_pairs_do(spark, monkeypatch):
     rows = embedding_dedup.near_duplicate_vectors(spark, table).collect()
     assert all(row.n_links <= near[row.vec_id].sum() for row in rows)
     assert sum(row.n_links for row in rows) >= 0.95 * near.sum() > 0
+
+
+def test_equal_vectors_are_compared_once_and_widths_apart(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "ROWS_PER_BLOCK", 3)
+    random = np.random.default_rng(8)
+    base = random.normal(size=8)
+    near = [(base + random.normal(0, 0.05, 8)).tolist() for _ in range(9)]
+    rows = [base.tolist()] * 700 + near + [[1.0, 2.0]] * 3 + [[2.0, 4.1], [5.0], [-1.0], [7.0]]
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    found = sorted(embedding_dedup.near_duplicate_vectors(spark, table).collect())
+    assert [row.n_links for row in found] == [708] * 709 + [3] * 4 + [1, 0, 1]
+    assert [row.component_id for row in found] == [0] * 709 + [709] * 4 + [713, 714, 713]
