@@ -79,20 +79,26 @@ BLOCKED = "blocked"
 
 def _table_passes(tables: dict[str, DataFrame], table: str,
                   kinds: tuple[str, ...]) -> list[DataFrame]:
-    """One aggregation for the not-null and accepted-values checks of ``table``."""
+    """The not-null and accepted-values checks of ``table`` in one pass.
+
+    Rows are first grouped by the columns with accepted values, which leaves one row per combination
+    of labels. Counting distinct labels in the rows themselves would multiply them per column.
+    """
     df = tables[table]
     own = [c for c in CHECKS if c.table == table and c.kind in kinds]
     if not own:
         return []
-    exprs = []
+    nulls, failures = [F.count("*")], []
     for i, c in enumerate(own):
         col = F.col(c.column)
         if c.kind == NOT_NULL:
-            exprs.append(F.count_if(col.isNull()).alias(f"f{i}"))
+            nulls.append(F.count_if(col.isNull()).alias(f"n{i}"))
+            failures.append(F.coalesce(F.sum(f"n{i}"), F.lit(0)).alias(f"f{i}"))
         else:
             outside = F.when(col.isNotNull() & ~col.isin(list(c.values)), col)
-            exprs.append(F.count_distinct(outside).alias(f"f{i}"))
-    counts = df.agg(*exprs)
+            failures.append(F.count_distinct(outside).alias(f"f{i}"))
+    labels = sorted({c.column for c in own if c.kind == ACCEPTED_VALUES})
+    counts = df.groupBy(*labels).agg(*nulls).agg(*failures)
     rows = [F.struct(F.lit(c.table).alias("table_name"), F.lit(c.column).alias("column_name"),
                      F.lit(c.kind).alias("check_name"),
                      F.col(f"f{i}").cast("bigint").alias("failures"))
