@@ -8,7 +8,7 @@ number of distinct values each, so no task grows with the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import cents
@@ -33,7 +33,7 @@ def frequent_amounts(transactions: DataFrame, reach: int = REACH, least_rows: in
         (cents("valor") * 100).cast("long").alias("cents"), "id_cliente")
     amounts = rows.groupBy("cents").agg(F.count("*").alias("n_transacoes"))
 
-    def block(of) -> F.Column:
+    def block(of: Column) -> Column:
         return F.floor(of / BLOCK)
 
     place = F.col("cents")
