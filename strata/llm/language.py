@@ -4,8 +4,12 @@ A text is the average of the embeddings of its subwords: runs of 2 to 4 bytes of
 start and end within one word, its borders included, hashed into a fixed number of buckets. A
 linear layer and a softmax turn the average into language probabilities. Both layers learn
 together by stochastic gradient descent on a bounded sample of labelled texts. Texts set aside
-from that sample then fix a temperature, so that a score of 0.9 is right about nine times in
-ten, and the score under which a prediction counts as rejected.
+from that sample then fix a temperature, so that a score of 0.9 is right about nine times in ten.
+
+The softmax must name one of the learned languages even for a text in none of them. Such a text
+shows by its subwords: few of them are common in the language it is taken for. The share below
+which a prediction is rejected is calibrated on the texts set aside, each language in turn
+playing the part of an unknown one.
 """
 
 from __future__ import annotations
@@ -30,8 +34,9 @@ EPOCHS = 8
 RATE = 2.0
 SUBWORD_BYTES = (2, 3, 4)
 CHARS_AT_ONCE = 500_000
-REJECTED_SHARE = 0.001
-REJECT_AT_MOST = 0.35
+COMMON_IN = 0.003
+BENEFIT = 20
+REJECTED_SHARE = 0.002
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -63,14 +68,15 @@ def subwords(line: bytes) -> Iterator[np.ndarray]:
 class LanguageModel:
     languages: list[str]
     table: np.ndarray
-    """Per bucket, its part of the score of each language, and 1 to count it."""
+    """Per bucket, its part of the score of each language, whether it is common in each, and 1."""
     bias: np.ndarray
     temperature: float = 1.0
     reject_below: float = 0.0
+    """The least share of subwords that must be common in the predicted language."""
 
-    def logits(self, texts: Sequence[str | None]) -> np.ndarray:
-        """Scores of whole texts, a row each; not a number for texts without letters."""
-        sums = np.zeros((len(texts), len(self.languages) + 1))
+    def totals(self, texts: Sequence[str | None]) -> np.ndarray:
+        """The sum of ``table`` over the subwords of whole texts, a row each."""
+        sums = np.zeros((len(texts), self.table.shape[1]))
         lines, owners, size = [], [], 0
         for row, text in enumerate(texts):
             line = letters(text).encode("utf-8", "replace")
@@ -83,8 +89,7 @@ class LanguageModel:
                     self._add(sums, lines, owners)
                     lines, owners, size = [], [], 0
         self._add(sums, lines, owners)
-        with np.errstate(invalid="ignore", divide="ignore"):
-            return sums[:, :-1] / sums[:, -1:] + self.bias
+        return sums
 
     def _add(self, sums: np.ndarray, lines: list[bytes], owners: list[int]) -> None:
         if not lines:
@@ -93,15 +98,27 @@ class LanguageModel:
         for buckets in subwords(b"".join(lines) + b" " * max(SUBWORD_BYTES)):
             np.add.at(sums, owners, np.add.reduceat(self.table[buckets], starts, axis=0))
 
+    def logits(self, totals: np.ndarray) -> np.ndarray:
+        return totals[:, :len(self.languages)] / np.maximum(totals[:, -1:], 1) + self.bias
+
+    def familiar(self, totals: np.ndarray) -> np.ndarray:
+        """The share of subwords that are common in each language.
+
+        As many as ``BENEFIT`` more count as common, so that a short text is not rejected for
+        one rare word.
+        """
+        return (totals[:, len(self.languages):-1] + BENEFIT) / (totals[:, -1:] + BENEFIT)
+
     def judge(self, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """The likeliest language of each text, its probability, and whether that suffices."""
-        logits = self.logits(texts)
-        known = np.isfinite(logits).all(axis=1)
-        chances = softmax(np.where(known[:, None], logits, 0) / self.temperature)
-        names = [self.languages[k] if seen else UNKNOWN
-                 for k, seen in zip(chances.argmax(axis=1), known)]
-        scores = np.where(known, chances.max(axis=1), 0.0)
-        return names, scores, known & (scores >= self.reject_below)
+        """The likeliest language of each text, its probability, and whether to accept it."""
+        totals = self.totals(texts)
+        seen = totals[:, -1] > 0
+        chances = softmax(self.logits(totals) / self.temperature)
+        best = chances.argmax(axis=1)
+        names = [self.languages[k] if any_seen else UNKNOWN for k, any_seen in zip(best, seen)]
+        familiar = self.familiar(totals)[np.arange(len(texts)), best]
+        return (names, np.where(seen, chances.max(axis=1), 0.0),
+                seen & (familiar >= self.reject_below))
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -112,7 +129,7 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 def train(texts: Sequence[str], languages: Sequence[str], seed: int = 0) -> LanguageModel:
     """Fit the embeddings, the softmax, the temperature and the rejection limit."""
     names = sorted(set(languages))
-    bags, labels = [], []
+    bags, labels, used = [], [], []
     for text, language in zip(texts, languages, strict=True):
         line = letters(text).encode("utf-8", "replace")
         found = np.concatenate(list(subwords(line)))
@@ -120,6 +137,7 @@ def train(texts: Sequence[str], languages: Sequence[str], seed: int = 0) -> Lang
         if len(buckets):
             bags.append((buckets, (counts / counts.sum()).astype(np.float32)))
             labels.append(names.index(language))
+            used.append(text)
     random = np.random.default_rng(seed)
     order = random.permutation(len(bags))
     aside = order[:len(bags) // 5]
@@ -140,29 +158,39 @@ def train(texts: Sequence[str], languages: Sequence[str], seed: int = 0) -> Lang
             output -= rate * np.outer(average, error)
             bias -= 0.1 * rate * error
             embedding[buckets] -= (rate * len(buckets) ** 0.5) * shares[:, None] * back
-    table = np.ones((BUCKETS + 1, len(names) + 1), np.float32)
-    table[:, :-1] = embedding @ output
+    common = np.zeros((BUCKETS + 1, len(names)), np.float32)
+    for k in learn:
+        common[bags[k][0], labels[k]] += 1
+    texts_each = np.bincount(np.array(labels, int)[learn], minlength=len(names))
+    table = np.hstack([embedding @ output, common >= np.maximum(COMMON_IN * texts_each, 1),
+                       np.ones((BUCKETS + 1, 1))]).astype(np.float32)
     table[BUCKETS] = 0
     model = LanguageModel(names, table, bias)
     if len(aside):
-        logits = np.array([bags[k][1] @ table[bags[k][0], :-1] + bias for k in aside])
-        calibrate(model, logits, np.array(labels)[aside])
+        calibrate(model, [used[k] for k in aside], np.array(labels)[aside])
     return model
 
 
-def calibrate(model: LanguageModel, logits: np.ndarray, labels: np.ndarray) -> None:
-    """Set the temperature of least log loss, and the rejection limit from the scores it gives.
+def calibrate(model: LanguageModel, texts: Sequence[str], labels: np.ndarray) -> None:
+    """Set the temperature of least log loss, and the share of common subwords to ask for.
 
-    The limit rejects about one text in a thousand of those set aside, and never a text whose
-    score is 0.35 or more.
+    That share rejects about two texts in a thousand of the learned languages. Where texts taken
+    for a language not their own stay clear of it, it moves a quarter of the way towards them.
     """
+    totals, rows = model.totals(texts), np.arange(len(texts))
+    logits, familiar = model.logits(totals), model.familiar(totals)
+
     def loss(temperature: float) -> float:
-        return -np.log(softmax(logits / temperature)[np.arange(len(labels)), labels]
-                       + 1e-9).mean()
+        return -np.log(softmax(logits / temperature)[rows, labels] + 1e-9).mean()
 
     model.temperature = min(np.geomspace(0.2, 5, 40).tolist(), key=loss)
-    scores = softmax(logits / model.temperature).max(axis=1)
-    model.reject_below = float(min(np.quantile(scores, REJECTED_SHARE), REJECT_AT_MOST))
+    own = np.quantile(familiar[rows, logits.argmax(axis=1)], REJECTED_SHARE)
+    model.reject_below = float(own)
+    if len(model.languages) > 1:
+        others = logits.copy()
+        others[rows, labels] = -np.inf
+        foreign = np.quantile(familiar[rows, others.argmax(axis=1)], 0.9)
+        model.reject_below = float(own - max(own - foreign, 0) / 4)
 
 
 def train_on(docs: DataFrame, text_column: str = "text", language_column: str = "lang",
@@ -176,7 +204,7 @@ def train_on(docs: DataFrame, text_column: str = "text", language_column: str =
     rows = (usable.select(text_column, language_column).sample(share, seed=0).limit(documents)
             .toPandas())
     if rows.empty:
-        return LanguageModel([UNKNOWN], np.ones((BUCKETS + 1, 2), np.float32), np.zeros(1))
+        return LanguageModel([UNKNOWN], np.ones((BUCKETS + 1, 3), np.float32), np.zeros(1))
     return train(rows[text_column].tolist(), rows[language_column].tolist())
 
 
@@ -185,7 +213,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id",
     """``(doc_id, lang_pred, score, accepted)`` per row of ``docs``, from the whole text.
 
     Texts that are null or have no letters give ``und`` and 0, and are not accepted. Neither are
-    predictions whose score is under the calibrated limit.
+    texts with too few subwords of the language they are taken for. Repeated rows are judged each.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,6 +236,6 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """``docs`` without those whose language is rejected, as when they hold no letters."""
+    """``docs`` without those in no known language, or without letters."""
     model = train_on(docs)
     return keep_rows(docs, lambda texts: model.judge(texts)[2])

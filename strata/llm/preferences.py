@@ -21,6 +21,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 TURN_START, TURN_END = "<|turn|>", "<|end|>\n"
 TRAINED_ROLE = "assistant"
 
+Pieces = list[tuple[str, int]]
+
 
 def common_turns(chosen: Column, rejected: Column) -> Column:
     """How many turns the two arrays of turns share from the start."""
@@ -42,6 +44,23 @@ def render(turns: list[dict[str, Any]], opened: str | None) -> Iterator[tuple[st
         yield f"{text}{TURN_END}", int(role == TRAINED_ROLE)
 
 
+def rendered(row: dict[str, Any]) -> tuple[dict[str, Any], Pieces, Pieces, Pieces]:
+    """A row with the pieces of its prompt (always one), chosen and rejected completion."""
+    firsts = {side[0]["role"] for side in (row["chosen"], row["rejected"]) if side}
+    opened = TRAINED_ROLE if firsts == {TRAINED_ROLE} else None
+    prompt = "".join(text for text, _ in render(row["prompt"], None))
+    prompt += f"{TURN_START}{opened}\n" if opened else ""
+    return (row, [(prompt, 0)], list(render(row["chosen"], opened)),
+            list(render(row["rejected"], opened)))
+
+
+def completion(pieces: Pieces, ids: dict[str, list[int]]) -> dict[str, Any]:
+    """The text, ids and mask of a completion, given the ids of every piece of text."""
+    return {"text": "".join(text for text, _ in pieces),
+            "ids": [one for text, _ in pieces for one in ids[text]],
+            "mask": [bit for text, bit in pieces for _ in ids[text]]}
+
+
 def format_pairs(pairs: DataFrame, id_column: str, tokenizer: str | None = None) -> DataFrame:
     """One row per row of ``pairs``, whose ``chosen`` and ``rejected`` are arrays of
     ``struct<role, text>``.
@@ -49,9 +68,10 @@ def format_pairs(pairs: DataFrame, id_column: str, tokenizer: str | None = None)
     Returns the id, ``shared_turns``, ``prompt`` with ``prompt_ids``, and for each side its text,
     ids and mask. If both completions start with the assistant, the prompt ends by opening its
     turn. Equal conversations leave empty completions; a null conversation counts as empty.
+    Repeated rows are formatted each. The texts of a batch are encoded together, each once.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    turns = "array<struct<role string, text string>>".replace(" string", ":string")
+    turns = "array<struct<role:string, text:string>>"
     sides = [F.coalesce(F.col(side).cast(turns), F.array().cast(turns)).alias(side)
              for side in ("chosen", "rejected")]
     split = pairs.select(F.col(id_column).alias("pair_id"), *sides).withColumn(
@@ -65,27 +85,16 @@ def format_pairs(pairs: DataFrame, id_column: str, tokenizer: str | None = None)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoders.setdefault(path, Tokenizer.from_file(path))
         encoder.encode_special_tokens = True
-
-        def completion(turns: list[dict[str, Any]], opened: str | None) -> dict[str, Any]:
-            pieces = list(render(turns, opened))
-            ids = [encoder.encode(text, add_special_tokens=False).ids for text, _ in pieces]
-            return {"text": "".join(text for text, _ in pieces), "ids": sum(ids, []),
-                    "mask": [bit for (_, bit), part in zip(pieces, ids) for bit in [bit] * len(part)]}
-
         for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                firsts = {side[0]["role"] for side in (row["chosen"], row["rejected"]) if side}
-                opened = TRAINED_ROLE if firsts == {TRAINED_ROLE} else None
-                prompt = "".join(text for text, _ in render(row["prompt"], None))
-                prompt += f"{TURN_START}{opened}\n" if opened else ""
-                rows.append({
-                    "pair_id": row["pair_id"], "shared_turns": row["shared_turns"],
-                    "prompt": prompt,
-                    "prompt_ids": encoder.encode(prompt, add_special_tokens=False).ids,
-                    "chosen": completion(row["chosen"], opened),
-                    "rejected": completion(row["rejected"], opened)})
-            yield pa.RecordBatch.from_pylist(rows, SCHEMA)
+            rows = [rendered(row) for row in batch.to_pylist()]
+            texts = list({text: None for _, *parts in rows for part in parts for text, _ in part})
+            ids = dict(zip(texts, (found.ids for found in encoder.encode_batch_fast(
+                texts, add_special_tokens=False)), strict=True))
+            yield pa.RecordBatch.from_pylist([
+                {"pair_id": row["pair_id"], "shared_turns": row["shared_turns"],
+                 "prompt": prompt[0][0], "prompt_ids": ids[prompt[0][0]],
+                 "chosen": completion(chosen, ids), "rejected": completion(rejected, ids)}
+                for row, prompt, chosen, rejected in rows], SCHEMA)
 
     side = pa.struct([("text", pa.string()), ("ids", pa.list_(pa.int32())),
                       ("mask", pa.list_(pa.int32()))])

@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.session import new_run_dir
 from strata.sources.tables import read_source
 
 SLOTS = 65537
@@ -57,16 +58,26 @@ def place(rows: DataFrame, key_column: str, shards: Sequence[str],
             .join(F.broadcast(table), "slot").select(*others, "slot", "shard"))
 
 
-def write_shards(rows: DataFrame, key_column: str, shards: Sequence[str], folder: str,
-                 files_per_shard: int = 1) -> None:
-    """Write ``rows`` as Parquet with one folder per shard, in ``files_per_shard`` files each."""
-    placed = place(rows, key_column, shards)
-    part = F.pmod(F.xxhash64(key_column, F.lit("file")), F.lit(files_per_shard))
-    (placed.repartition(len(shards) * files_per_shard, "shard", part)
+def write_shards(rows: DataFrame, key_column: str, shards: Sequence[str], folder: str) -> None:
+    """Write ``rows`` as Parquet with one folder per shard.
+
+    Spark gathers each shard's rows, splits large shards over several tasks and files, and lets
+    one task write several small ones, so neither a hot key nor the number of shards matters.
+    """
+    (place(rows, key_column, shards).hint("rebalance", "shard")
      .write.partitionBy("shard").parquet(folder))
 
 
+def read_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows of the shards in ``folder``, with the ``shard`` that holds each."""
+    return spark.read.parquet(folder)
+
+
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The shard of every document, out of 256."""
-    docs = read_source(spark, source_dir, "documents").select("doc_id", "source", "n_chars")
-    return place(docs, "doc_id", [f"shard-{k:05d}" for k in range(SHARDS)])
+    """Write all documents into 256 shards; returns where each is found, and its text's CRC-32."""
+    folder = f"{new_run_dir(spark, 'shards')}/documents"
+    write_shards(read_source(spark, source_dir, "documents"), "doc_id",
+                 [f"shard-{k:05d}" for k in range(SHARDS)], folder)
+    return read_shards(spark, folder).select(
+        "doc_id", "source", "n_chars", "slot", "shard",
+        F.crc32(F.col("text").cast("binary")).alias("text_crc32"))

@@ -1,9 +1,11 @@
 """Web archives, text classifiers, benchmark passages, shards and preference pairs."""
 
+import os
 from itertools import combinations
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from strata.llm import decontamination, language, preferences, sharding, toxicity, warc
 
@@ -36,10 +38,45 @@ def test_toxicity_learns_an_insult_and_respects_denial():
     clean = [f"Word{k} and you are a gardener today" for k in range(30)]
     model = toxicity.train(toxic + clean, [1] * 30 + [0] * 30)
     assert model.score("Hey, you grobbler!") >= toxicity.TOXIC_FROM > model.score("Hello gardener")
-    assert model.score("He is not a idiot") < model.score("you idiot")
     assert model.score(None) == model.score("") == 0
 
 
+# Made-up sentences that say the same word of abuse, or the same threat, in different contexts.
+@pytest.mark.parametrize(("text", "context"), [
+    ("You are an idiot", "aimed"), ("Idiots like you", "aimed"), ("Du bist ein Idiot", "aimed"),
+    ("You are not clever, you idiot", "aimed"), ("What an idiot", "plain"),
+    ("He is not an idiot", "denied"), ("Er ist kein Idiot", "denied"),
+    ('She wrote: "he is an idiot"', "quoted"), ("I will kill you", "threat"),
+    ("Je vais te tuer", "threat"), ("I would never hurt you", "denied"),
+    ("He said he was killing you", "quoted")])
+def test_the_context_of_an_insult_or_threat_decides(text, context):
+    model = toxicity.train([], [])
+    assert [[found for found, _ in clause] for clause in model.matches(text)] == [[context]]
+    assert (model.score(text) >= toxicity.TOXIC_FROM) == (context not in toxicity.EXCUSED)
+    assert (model.score(f"{text}. " * 5000) >= toxicity.TOXIC_FROM) == (
+        context not in toxicity.EXCUSED)
+
+
+def test_violence_against_no_reader_is_no_threat():
+    assert toxicity.train([], []).score("They killed the process and hurt nobody") == 0
+
+
+def test_toxicity_of_held_out_documents(spark, data_dir):
+    labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
+    rows = (toxicity.document_toxicity(spark, f"{data_dir}/sf0.1").where("held_out")
+            .join(labels.where("toxic is not null"), "doc_id").toPandas())
+    right = rows["predicted"] == rows["toxic"]
+    assert right.mean() > 0.95 and right[rows["toxic"] == 1].mean() > 0.7
+
+
+def test_toxicity_learns_from_a_bounded_sample_whatever_the_ids(spark, monkeypatch):
+    docs = spark.range(3000).selectExpr("id % 1000 as doc_id", "'some text' as text")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic: toxic)
+    assert sorted(toxicity.train_on(docs, labels, per_label=20)) == [0] * 20 + [1] * 20
+    assert toxicity.train_on(docs.where("false"), labels.where("false")) == []
+
+
 def test_languages_of_unseen_texts(spark):
     random = np.random.default_rng(5)
     words = {"xx": ["lorum", "dapel", "minto", "kerub"], "yy": ["schtag", "wurzen", "ploth", "grind"]}
@@ -53,6 +90,27 @@ def test_languages_of_unseen_texts(spark):
     assert all((found[k].lang_pred, found[k].accepted) == ("und", False) for k in (900, 901))
 
 
+def test_texts_in_a_language_left_out_of_training_are_rejected(spark, data_dir):
+    docs = (spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
+            .where("text is not null and lang is not null").orderBy("doc_id").limit(3000).toPandas())
+    learn, held = docs[docs.index % 4 > 0], docs[docs.index % 4 == 0]
+    for left_out in sorted(set(docs["lang"])):
+        known = learn[learn["lang"] != left_out]
+        model = language.train(known["text"].tolist(), known["lang"].tolist())
+        accepted = model.judge(held["text"].tolist())[2]
+        assert accepted[held["lang"] != left_out].mean() >= 0.99
+        assert accepted[held["lang"] == left_out].mean() < 0.5
+
+
+def test_a_very_long_text_is_judged_as_a_whole():
+    model = language.train(["lorum dapel minto"] * 20 + ["schtag wurzen ploth"] * 20,
+                           ["xx"] * 20 + ["yy"] * 20)
+    text = "lorum " * 100_000 + "schtag wurzen " * 100_000
+    totals = model.totals([text, "lorum", "schtag wurzen"])
+    assert np.allclose(totals[0], 100_000 * (totals[1] + totals[2]), rtol=1e-3)
+    assert model.judge([text])[0] == ["yy"]
+
+
 @pytest.mark.parametrize("doc_id", ["null", "7"])
 def test_training_sample_is_bounded_whatever_the_ids(spark, monkeypatch, doc_id):
     docs = spark.range(2000).selectExpr(f"cast({doc_id} as long) as doc_id", "'some text' as text",
@@ -109,6 +167,19 @@ def test_shards_are_even_and_stable(spark):
         sharding.lookup_table(["a", "a"])
 
 
+def test_written_shards_hold_every_row_in_its_place(spark, tmp_path):
+    names = [f"s{k}" for k in range(5)]
+    rows = spark.range(3000).selectExpr("if(id < 1000, 7, id) as id", "repeat('x', 50) as text",
+                                        "'old' as shard").union(
+        spark.createDataFrame([(None, None, "old")], "id long, text string, shard string"))
+    sharding.write_shards(rows, "id", names, str(tmp_path / "shards"))
+    found = sharding.read_shards(spark, str(tmp_path / "shards"))
+    columns = ["id", "text", "slot", "shard"]
+    expected = sharding.place(rows, "id", names).select(columns)
+    assert found.select(columns).exceptAll(expected).isEmpty() and found.count() == 3001
+    assert len(list((tmp_path / "shards").glob("shard=*"))) == 5
+
+
 def test_preference_pairs_share_their_prompt(spark):
     # Made-up chat turns.
     chosen = [("user", "Hi"), ("assistant", "Hello, how can I help?")]
@@ -121,3 +192,12 @@ def test_preference_pairs_share_their_prompt(spark):
     assert rows[1].prompt.endswith("<|turn|>assistant\n")
     assert rows[1].rejected.text == "No.<|end|>\n" and set(rows[1].rejected.mask) == {1}
     assert rows[3].chosen.ids == [] and rows[2].prompt == ""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"],
+                                                 preferences.TOKENIZER_FILE))
+    tokenizer.encode_special_tokens = True
+    for row in rows.values():
+        for text, ids in ((row.prompt, row.prompt_ids), (row.chosen.text, row.chosen.ids)):
+            assert tokenizer.decode(ids, skip_special_tokens=False) == text
+        assert row.prompt_ids == tokenizer.encode(row.prompt, add_special_tokens=False).ids
+        assert len(row.chosen.ids) == len(row.chosen.mask)
+    assert preferences.format_pairs(pairs.where("false"), "id").count() == 0
