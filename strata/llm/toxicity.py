@@ -13,7 +13,7 @@ yet covered while hardly occurring in others.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -214,17 +214,18 @@ def learn_terms(toxic: Sequence[str], clean: Sequence[str]) -> dict[str, float]:
     those of the clean texts it occurs in. Longer terms win ties. Repeated texts count once.
     """
     toxic, clean = sorted(set(toxic)), sorted(set(clean))
-    within: dict[str, set[int]] = defaultdict(set)
-    for k, text in enumerate(toxic):
-        for term in word_terms(text):
-            within[term].add(k)
-    within = {term: found for term, found in within.items() if len(found) > 1}
+    counts = Counter(term for text in toxic for term in word_terms(text))
+    counts = Counter({term: count for term, count in counts.items() if count > 1})
     elsewhere = Counter()
     for text in clean:
-        elsewhere.update(word_terms(text) & within.keys())
+        elsewhere.update(word_terms(text) & counts.keys())
     balance = len(toxic) / max(len(clean), 1)
-    cost = {term: 3 * elsewhere[term] * max(balance, 0.2) for term in within}
-    within = {term: found for term, found in within.items() if len(found) > cost[term] + 1}
+    cost = {term: 3 * elsewhere[term] * max(balance, 0.2) for term in counts}
+    within: dict[str, set[int]] = {term: set() for term, count in counts.items()
+                                   if count > cost[term] + 1}
+    for k, text in enumerate(toxic):
+        for term in word_terms(text) & within.keys():
+            within[term].add(k)
     terms: dict[str, float] = {}
     for word in INSULTS:
         share = (len(within.get(f"{word} ", ())) + 2) / (
