@@ -2,9 +2,9 @@
 
 A file is a row of independent zstandard frames, so any zstandard tool can decompress it. Each
 frame holds the ids of consecutive documents, as unsigned 16-bit numbers where the vocabulary
-allows it, else 32-bit. Two skippable frames end the file: an index (document id, frame, first
-id in the frame, number of ids, all as 64-bit numbers, column after column, after one byte for
-the width of an id), and the seek table of the zstandard seekable format, which gives each
+allows it, else 32-bit. Two skippable frames end the file: an index (whether the document has an
+id, that id, frame, first id in the frame, number of ids, all as 64-bit numbers, column after
+column, after one byte for the width of an id), and the seek table of the zstandard seekable format, which gives each
 frame's compressed and decompressed size and the low 32 bits of its XXH64. A reader fetches the
 two tables from the end, then only the frames that hold the documents it wants.
 """
@@ -42,10 +42,10 @@ END_ID = 1
 def write_file(out, documents: Iterable[tuple[int | None, bytes]], width: int) -> tuple[int, int]:
     """Write ``(document id, little-endian 32-bit ids)`` to an open file.
 
-    Returns how many documents and ids it holds. A null document id is stored as -1.
+    Returns how many documents and ids it holds.
     """
     compressor = zstandard.ZstdCompressor(level=LEVEL)
-    index: list[tuple[int, int, int, int]] = []
+    index: list[tuple[bool, int, int, int, int]] = []
     frames: list[tuple[int, int, int]] = []
     held: list[bytes] = []
     size = total = 0
@@ -59,7 +59,7 @@ def write_file(out, documents: Iterable[tuple[int | None, bytes]], width: int) -
         held, size = [], 0
 
     for doc_id, ids in documents:
-        index.append((-1 if doc_id is None else doc_id, len(frames), size, len(ids) // 4))
+        index.append((doc_id is not None, doc_id or 0, len(frames), size, len(ids) // 4))
         held.append(ids)
         size += len(ids) // 4
         total += len(ids) // 4
@@ -67,7 +67,7 @@ def write_file(out, documents: Iterable[tuple[int | None, bytes]], width: int) -
             flush()
     if held:
         flush()
-    columns = bytes([width]) + np.array(index, "<i8").reshape(-1, 4).T.tobytes()
+    columns = bytes([width]) + np.array(index, "<i8").reshape(-1, 5).T.tobytes()
     out.write(struct.pack("<II", INDEX_MAGIC, len(columns)) + columns)
     frames.append((8 + len(columns), 0, 0))
     table = b"".join(struct.pack("<III", *frame) for frame in frames)
@@ -92,8 +92,8 @@ class TokenFile:
         self.starts = np.concatenate(([0], np.cumsum(self.frames[:, 0])))
         index = self.source.read_at(int(self.frames[-1, 0]) - 8, int(self.starts[-2]) + 8)
         self.width = index[0]
-        self.doc_id, self.frame, self.first, self.length = np.frombuffer(
-            index, "<i8", offset=1).reshape(4, -1)
+        self.has_id, self.doc_id, self.frame, self.first, self.length = np.frombuffer(
+            index, "<i8", offset=1).reshape(5, -1)
         self._open: tuple[int, np.ndarray] = (-1, np.empty(0, "<u4"))
 
     def ids(self, row: int) -> np.ndarray:
@@ -171,7 +171,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 checks = [zlib.crc32(held.ids(row).tobytes()) for row in range(len(held.doc_id))]
                 starts = file["start"] + np.cumsum(held.length) - held.length
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(held.doc_id, mask=held.doc_id == -1), pa.array(starts),
+                    [pa.array(held.doc_id, mask=held.has_id == 0), pa.array(starts),
                      pa.array(held.length), pa.array(checks, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 

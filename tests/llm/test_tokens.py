@@ -42,6 +42,14 @@ def test_token_files_give_back_every_document(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_negative_and_missing_ids_come_back(spark, tmp_path):
+    docs = spark.createDataFrame([(-1, "a b"), (None, "c"), (0, None), (-1, "d")],
+                                 "doc_id long, text string")
+    files = token_store.write_token_files(spark, docs, str(tmp_path / "odd"))
+    rows = token_store.read_token_files(files).orderBy("start").collect()
+    assert [row.doc_id for row in rows] == [None, -1, -1, 0]
+
+
 def test_a_damaged_frame_fails_its_checksum(tmp_path):
     path = tmp_path / "one.zst"
     with open(path, "wb") as out:
