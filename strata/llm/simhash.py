@@ -55,18 +55,22 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  shingle_words: int = 3) -> DataFrame:
-    """``(doc_id, bits)`` per row of ``docs``; ``bits`` is the fingerprint as a signed long."""
+    """``(doc_id, text_key, bits)`` per row of ``docs``.
+
+    ``bits`` is the fingerprint as a signed long, ``text_key`` a hash that equal texts share.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.fromiter((fingerprint(text.as_py(), shingle_words) for text in batch[1]),
+            bits = np.fromiter((fingerprint(text.as_py(), shingle_words) for text in batch[2]),
                                np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch[0], pa.array(bits.view(np.int64))],
-                                             ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch[0], batch[1], pa.array(bits.view(np.int64))],
+                                             ["doc_id", "text_key", "bits"])
 
+    text = F.col(text_column).cast("string")
     ids = docs.select(F.col(id_column).cast("long").alias("doc_id"),
-                      F.col(text_column).cast("string").alias("text"))
-    return ids.mapInArrow(hashed, "doc_id long, bits long")
+                      F.xxhash64(text).alias("text_key"), text.alias("text"))
+    return ids.mapInArrow(hashed, "doc_id long, text_key long, bits long")
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -113,6 +117,25 @@ def linked_fingerprints(spark: SparkSession, distinct: DataFrame, radius: int) -
                        .applyInPandas(compare, "a long, b long"))
 
 
+def grouped_fingerprints(spark: SparkSession, docs: DataFrame, id_column: str, text_column: str,
+                         shingle_words: int, radius: int) -> DataFrame:
+    """``fingerprints`` with ``first``: the ``(no_id, doc_id, text_key)`` that leads the row's group.
+
+    The smallest id leads; a document without one does so only where no member has an id.
+    """
+    hashed = stored(spark, fingerprints(docs, id_column, text_column, shingle_words), "hashes")
+    distinct = stored(spark, hashed.groupBy("bits").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first")), "distinct")
+    groups = stored(spark, connected_components(spark, linked_fingerprints(
+        spark, distinct.select(F.col("bits").alias("node"), "bits"), radius)), "groups")
+    linked = distinct.join(groups, F.col("bits") == F.col("node"))
+    leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
+    leaders = groups.join(leaders, "component").select(F.col("node").alias("bits"), "leader")
+    led = distinct.join(leaders, "bits", "left").select(
+        "bits", F.coalesce("leader", "first").alias("first"))
+    return hashed.join(led, "bits")
+
+
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id",
                           text_column: str = "text", shingle_words: int = 3,
                           radius: int = 3) -> DataFrame:
@@ -120,29 +143,32 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_column: str =
 
     Documents are linked when their fingerprints differ in at most ``radius`` bits, and
     ``component_id`` is the smallest id reachable over links. Texts that are null or have no
-    words share fingerprint 0 and link like any other. Rows may repeat. A row with a null id
-    keeps its place, and its group is named after the members that have an id.
+    words share fingerprint 0 and link like any other. Rows may repeat. Documents without an id
+    link too; a group in which no member has an id has a null ``component_id``.
     """
-    hashed = stored(spark, fingerprints(docs, id_column, text_column, shingle_words), "hashes")
-    distinct = hashed.groupBy("bits").agg(F.min("doc_id").alias("node"))
-    groups = connected_components(spark, linked_fingerprints(
-        spark, distinct.where("node is not null"), radius))
-    named = distinct.join(groups, "node", "left").select(
-        "bits", F.coalesce("component", "node").alias("component_id"))
-    return hashed.join(named, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    return grouped_fingerprints(spark, docs, id_column, text_column, shingle_words, radius).select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
+        F.col("first.doc_id").alias("component_id"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """``docs`` with one document left of every near-duplicate group: that with the smallest id.
 
-    Of repeated rows one stays. Documents without an id cannot be named as members of a group,
-    so all of them stay but exact copies.
+    Of repeated rows one stays. An id that stands for several texts is judged text by text, and
+    documents without an id are judged like others. Only the list of rows to drop or to thin out
+    is joined to the texts.
     """
-    groups = near_duplicate_groups(spark, docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return (docs.join(others, "doc_id", "left_anti").select(*docs.columns)
-            .dropDuplicates(["doc_id", "text"]))
+    rows = grouped_fingerprints(spark, docs, "doc_id", "text", shingle_words=3, radius=3)
+    leads = (F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+             & (F.col("text_key") == F.col("first.text_key")))
+    marked = stored(spark, rows.groupBy("doc_id", "text_key").agg(
+        F.min(leads).alias("leads"), F.count("*").alias("copies"))
+        .where("not leads or copies > 1").drop("copies"), "marked")
+    found = docs.select(F.struct("*").alias("row")).join(
+        marked, F.col("row.doc_id").cast("long").eqNullSafe(marked["doc_id"])
+        & (F.xxhash64(F.col("row.text").cast("string")) == marked["text_key"]), "left")
+    repeated = found.where("leads").select("row.*").dropDuplicates(["doc_id", "text"])
+    return found.where("leads is null").select("row.*").union(repeated)
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

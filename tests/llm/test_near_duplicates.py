@@ -50,10 +50,19 @@ def test_documents_group_as_all_pairs_of_fingerprints_do(spark, texts):
     assert sorted(row.doc_id for row in kept) == sorted(set(expected.values()))
 
 
-def test_documents_without_an_id_stay(spark):
-    docs = spark.createDataFrame([(None, "some text"), (None, "other words"), (3, "some text")],
-                                 "doc_id long, text string")
-    assert simhash.keep_one_per_group(spark, docs, "").count() == 3
+def test_documents_without_an_id_group_like_others(spark, monkeypatch):
+    values = {"a": 0b0, "b": 0b111, "c": 0b111111, "d": 0xFF00, "e": 0xFF01, "f": 0xFF0000}
+    monkeypatch.setattr(simhash, "fingerprint", lambda text, shingle_words: values[text])
+    docs = spark.createDataFrame(
+        [(7, "a", 1), (None, "b", 2), (5, "c", 3), (None, "d", 4), (None, "e", 5), (None, "e", 6),
+         (7, "f", 7), (7, "f", 8)], "doc_id long, text string, leads int")
+    rows = simhash.near_duplicate_groups(spark, docs).collect()
+    assert sorted((int(row.fingerprint, 16), row.component_id) for row in rows if
+                  row.component_id) == [(0b0, 5), (0b111, 5), (0b111111, 5)] + [(0xFF0000, 7)] * 2
+    kept = simhash.keep_one_per_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    texts = sorted(row.text for row in kept.collect())
+    assert texts in (["c", "d", "f"], ["c", "e", "f"])
     assert simhash.keep_one_per_group(spark, docs.where("false"), "").count() == 0
 
 
