@@ -12,6 +12,7 @@ import os
 from collections.abc import Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 TURN_START, TURN_END = "<|turn|>", "<|end|>\n"
 TRAINED_ROLE = "assistant"
 
+#: Characters encoded together. The tokenizer holds about a hundred bytes per token meanwhile.
+CHARS_AT_ONCE = 1 << 18
+
 Pieces = list[tuple[str, int]]
 
 
@@ -54,11 +58,39 @@ def rendered(row: dict[str, Any]) -> tuple[dict[str, Any], Pieces, Pieces, Piece
             list(render(row["rejected"], opened)))
 
 
-def completion(pieces: Pieces, ids: dict[str, list[int]]) -> dict[str, Any]:
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """Rendered rows, as many at once as hold about ``CHARS_AT_ONCE`` characters."""
+    held, size = [], 0
+    for batch in batches:
+        for k in range(batch.num_rows):
+            held.append(rendered(batch.slice(k, 1).to_pylist()[0]))
+            size += sum(len(text) for part in held[-1][1:] for text, _ in part)
+            if size >= CHARS_AT_ONCE:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
+
+
+def completion(pieces: Pieces, ids: dict[str, np.ndarray]) -> dict[str, Any]:
     """The text, ids and mask of a completion, given the ids of every piece of text."""
+    found = [ids[text] for text, _ in pieces]
     return {"text": "".join(text for text, _ in pieces),
-            "ids": [one for text, _ in pieces for one in ids[text]],
-            "mask": [bit for text, bit in pieces for _ in ids[text]]}
+            "ids": np.concatenate([np.empty(0, np.int32), *found]),
+            "mask": np.repeat(np.array([bit for _, bit in pieces], np.int32),
+                              np.array([len(one) for one in found], int))}
+
+
+_ENCODERS: dict[str, Tokenizer] = {}
+
+
+def encoder(path: str) -> Tokenizer:
+    """The tokenizer of a file, loaded once per Python worker."""
+    if path not in _ENCODERS:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        _ENCODERS[path] = Tokenizer.from_file(path)
+        _ENCODERS[path].encode_special_tokens = True
+    return _ENCODERS[path]
 
 
 def format_pairs(pairs: DataFrame, id_column: str, tokenizer: str | None = None) -> DataFrame:
@@ -68,7 +100,7 @@ def format_pairs(pairs: DataFrame, id_column: str, tokenizer: str | None = None)
     Returns the id, ``shared_turns``, ``prompt`` with ``prompt_ids``, and for each side its text,
     ids and mask. If both completions start with the assistant, the prompt ends by opening its
     turn. Equal conversations leave empty completions; a null conversation counts as empty.
-    Repeated rows are formatted each. The texts of a batch are encoded together, each once.
+    Repeated rows are formatted each. Some rows are encoded together, equal texts among them once.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     turns = "array<struct<role:string, text:string>>"
@@ -80,16 +112,13 @@ def format_pairs(pairs: DataFrame, id_column: str, tokenizer: str | None = None)
         "pair_id", "shared_turns", F.slice("chosen", 1, F.col("shared_turns")).alias("prompt"),
         *[F.slice(side, F.col("shared_turns") + 1, F.greatest(F.size(side), F.lit(1))).alias(side)
           for side in ("chosen", "rejected")])
-    encoders: dict[str, Tokenizer] = {}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoders.setdefault(path, Tokenizer.from_file(path))
-        encoder.encode_special_tokens = True
-        for batch in batches:
-            rows = [rendered(row) for row in batch.to_pylist()]
+        for rows in portions(batches):
             texts = list({text: None for _, *parts in rows for part in parts for text, _ in part})
-            ids = dict(zip(texts, (found.ids for found in encoder.encode_batch_fast(
-                texts, add_special_tokens=False)), strict=True))
+            ids = {text: np.array(found.ids, np.int32) for text, found in zip(
+                texts, encoder(path).encode_batch_fast(texts, add_special_tokens=False),
+                strict=True)}
             yield pa.RecordBatch.from_pylist([
                 {"pair_id": row["pair_id"], "shared_turns": row["shared_turns"],
                  "prompt": prompt[0][0], "prompt_ids": ids[prompt[0][0]],

@@ -4,6 +4,7 @@ import os
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -201,3 +202,15 @@ def test_preference_pairs_share_their_prompt(spark):
         assert row.prompt_ids == tokenizer.encode(row.prompt, add_special_tokens=False).ids
         assert len(row.chosen.ids) == len(row.chosen.mask)
     assert preferences.format_pairs(pairs.where("false"), "id").count() == 0
+
+
+def test_preference_texts_are_encoded_some_at_a_time(monkeypatch):
+    # Made-up chat turns.
+    turns = [[{"role": "user", "text": f"{k} " * 50}] for k in range(40)]
+    batch = pa.RecordBatch.from_pylist([
+        {"pair_id": k, "shared_turns": 0, "prompt": [], "chosen": turn, "rejected": []}
+        for k, turn in enumerate(turns)])
+    monkeypatch.setattr(preferences, "CHARS_AT_ONCE", 500)
+    found = list(preferences.portions(iter([batch, batch.slice(0, 0), batch])))
+    assert [row["pair_id"] for rows in found for row, *_ in rows] == [*range(40)] * 2
+    assert max(map(len, found)) <= 5
