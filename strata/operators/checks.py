@@ -81,14 +81,15 @@ def relationships(child: DataFrame, column: str, parent: DataFrame,
                   parent_column: str) -> DataFrame:
     """Each non-NULL child value with no parent row: ``value``, ``n_records``.
 
-    The child is counted per value before the anti join, and the parent reduced to its
-    distinct keys, so both sides of the join are at most one row per key.
+    Both tables are counted per value in one aggregation, so that a task keeps one entry per
+    value and neither sorts nor joins.
     """
-    counts = (child.where(F.col(column).isNotNull())
-              .groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n_records")))
-    keys = (parent.where(F.col(parent_column).isNotNull())
-            .select(F.col(parent_column).alias("value")).distinct())
-    return counts.join(keys, on="value", how="left_anti")
+    rows = child.select(F.col(column).alias("value"), F.lit(1).alias("child")).unionByName(
+        parent.select(F.col(parent_column).alias("value"), F.lit(0).alias("child")))
+    counts = rows.where("value IS NOT NULL").groupBy("value").agg(
+        F.sum("child").alias("n_records"), F.min("child").alias("orphan"))
+    return counts.where("orphan = 1").select(
+        F.col("value").cast(child.schema[column].dataType).alias("value"), "n_records")
 
 
 def reconcile(source: DataFrame, key: str, outputs: Sequence[DataFrame]) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from strata.operators import checks
 from strata.plans import banking, layers, serving
 from strata.session import new_run_dir
 from tests.compare import plan_text
@@ -73,3 +74,12 @@ def test_hot_customer_document_is_whole(spark):
     got = Counter((t["id_transacao"], t["valor"], t["tipo"]) for t in docs[100007]["transacoes"])
     assert got == Counter((r["id_transacao"], r["valor"], r["tipo"]) for r in fact)
     assert docs[5]["transacoes"] == []
+
+
+def test_orphans_are_found_without_a_join(spark):
+    child = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "id int")
+    parent = spark.createDataFrame([(1,), (1,), (4,), (None,)], "parent bigint")
+    orphans = checks.relationships(child, "id", parent, "parent")
+    assert "Join" not in plan_text(orphans)
+    assert sorted(map(tuple, orphans.collect())) == [(2, 2), (3, 1)]
+    assert orphans.schema["value"].dataType == child.schema["id"].dataType
