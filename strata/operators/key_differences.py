@@ -4,6 +4,9 @@ Both tables are summed up per range of keys: the number of rows and the sum of t
 ranges give equal sums in any order of rows, and are left out. The ranges that differ are split
 into smaller ones and compared again; only the rows of the last ones that differ are looked at one
 by one. Sums are partly made before each shuffle, so what is shuffled is a few numbers per range.
+
+Small ranges may be many. Every task then keeps those of its part in a hash table and lets the rows
+pass by, instead of sorting them.
 """
 
 from __future__ import annotations
@@ -35,10 +38,12 @@ def differing_rows(expected: DataFrame, actual: DataFrame, key: str, columns: Se
         actual.select(key, *columns, F.lit(-1).alias(SIDE)))
     digest = F.xxhash64(key, *columns).cast("decimal(38,0)") * F.col(SIDE)
     rows = both
-    for size in range_sizes:
+    for level, size in enumerate(range_sizes):
         differing = (rows.groupBy(_range_of(key, size).alias("_range"))
                      .agg(F.sum(SIDE).alias("rows"), F.sum(digest).alias("digest"))
                      .where("rows <> 0 OR digest <> 0"))
+        if level:
+            differing = differing.hint("shuffle_hash")
         rows = (both.withColumn("_range", _range_of(key, size))
                 .join(differing, "_range", "left_semi").drop("_range"))
     return rows

@@ -12,6 +12,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from strata.operators import checks
+from strata.operators.key_differences import differing_rows
 from strata.plans import banking, layers, serving
 from strata.session import new_run_dir
 from tests.compare import plan_text
@@ -83,3 +84,9 @@ def test_orphans_are_found_without_a_join(spark):
     assert "Join" not in plan_text(orphans)
     assert sorted(map(tuple, orphans.collect())) == [(2, 2), (3, 1)]
     assert orphans.schema["value"].dataType == child.schema["id"].dataType
+
+
+def test_rows_of_differing_ranges_are_not_sorted(spark):
+    rows = spark.range(1000).select("id", F.lit(1).alias("v"))
+    plan = plan_text(differing_rows(rows, rows.where("id <> 7"), "id", ["v"]))
+    assert "ShuffledHashJoin" in plan
