@@ -11,7 +11,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from strata.operators import checks
+from strata.operators import checks, joins, seen_keys
 from strata.operators.key_differences import differing_rows
 from strata.plans import banking, layers, serving
 from strata.session import new_run_dir
@@ -90,3 +90,16 @@ def test_rows_of_differing_ranges_are_not_sorted(spark):
     rows = spark.range(1000).select("id", F.lit(1).alias("v"))
     plan = plan_text(differing_rows(rows, rows.where("id <> 7"), "id", ["v"]))
     assert "ShuffledHashJoin" in plan
+
+
+def test_large_stored_tables_are_not_broadcast(spark, monkeypatch, tmp_path):
+    spark.range(100).selectExpr("id AS chave").write.parquet(str(tmp_path / "keys"))
+    keys = spark.read.parquet(str(tmp_path / "keys"))
+    rows = spark.read.parquet(str(tmp_path / "keys")).where("chave < 120")
+    held = seen_keys.held_by(rows.select(F.col("chave").alias("k")), "k", keys)
+    assert "Broadcast" not in plan_text(held) and held.count() == 100
+    assert "Broadcast" in plan_text(joins.join_stored(rows, keys, "chave"))
+    monkeypatch.setattr(joins, "FEW_ROWS", 50)
+    for joined, count in ((joins.join_stored(rows, keys, "chave"), 100),
+                          (joins.without_partner(rows, keys, "chave"), 0)):
+        assert "Broadcast" not in plan_text(joined) and joined.count() == count
