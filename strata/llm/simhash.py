@@ -28,6 +28,7 @@ BITS = 64
 HASH_SEED = 42
 SMALL_BUCKET = 64
 ROWS_PER_BLOCK = 1024
+ROWS_AT_ONCE = 64
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -84,6 +85,19 @@ def covering_masks(radius: int) -> list[int]:
     return masks
 
 
+def near_roots(bits: np.ndarray, radius: int) -> np.ndarray:
+    """For each fingerprint, the first one that links within ``radius`` bits lead to.
+
+    Some rows at a time are compared with all, so memory does not grow with the number of pairs.
+    """
+    every = root = np.arange(len(bits))
+    for start in range(0, len(bits), ROWS_AT_ONCE):
+        part = bits[start:start + ROWS_AT_ONCE, None]
+        a, b = np.nonzero(np.bitwise_count(part ^ bits[None, :]) <= radius)
+        root = local_roots(np.concatenate([a + start, every]), np.concatenate([b, root]), len(bits))
+    return root
+
+
 def linked_fingerprints(spark: SparkSession, distinct: DataFrame, radius: int) -> DataFrame:
     """Links ``(a, b)`` between the ``node`` ids of ``distinct (node, bits)`` that connect
     exactly the fingerprints within ``radius`` bits.
@@ -106,8 +120,7 @@ def linked_fingerprints(spark: SparkSession, distinct: DataFrame, radius: int) -
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         bits, nodes = rows["bits"].to_numpy().view(np.uint64), rows["node"].to_numpy()
-        a, b = np.nonzero(np.bitwise_count(bits[:, None] ^ bits[None, :]) <= radius)
-        root = local_roots(a, b, len(bits))
+        root = near_roots(bits, radius)
         tied = root != np.arange(len(bits))
         return pd.DataFrame({"a": nodes[tied], "b": nodes[root[tied]]})
 

@@ -1,5 +1,7 @@
 """Near-duplicate documents and vectors against a comparison of all pairs."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -85,6 +87,19 @@ def test_large_groups_keep_their_links(spark, monkeypatch):
     assert {row.component for row in groups} == {0} and len(groups) == len(values)
 
 
+def test_a_block_of_near_copies_takes_little_memory():
+    random = np.random.default_rng(5)
+    near = np.bitwise_or.reduce(np.uint64(1) << random.integers(0, 64, (2, 2000), np.uint64), axis=0)
+    bits = np.concatenate([near, random.integers(0, 1 << 63, 48, np.uint64)])
+    tracemalloc.start()
+    root = simhash.near_roots(bits, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    a, b = np.nonzero(np.bitwise_count(bits[:, None] ^ bits[None, :]) <= 3)
+    assert (root == simhash.local_roots(a, b, len(bits))).all()
+    assert len(set(root[:2000])) == 1 and peak < 20_000_000
+
+
 def test_vectors_link_as_all_pairs_do(spark):
     random = np.random.default_rng(4)
     centres = random.normal(size=(30, 16))
