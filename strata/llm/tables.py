@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from strata.session import new_run_dir
 
+TEXTS_AT_ONCE = 500
+
 
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared work folder and read it back.
@@ -59,11 +61,16 @@ def sampled(rows: DataFrame, id_column: str, count: int) -> DataFrame:
 
 def keep_rows(docs: DataFrame, wanted: Callable[[list[str | None]], np.ndarray],
               text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text ``wanted`` accepts, with all columns, without a shuffle."""
+    """The rows of ``docs`` whose text ``wanted`` accepts, with all columns, without a shuffle.
+
+    Some texts at a time are judged, so that a task holds few of them as Python strings.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index(text_column)).to_pylist()
-            yield batch.filter(pa.array(np.asarray(wanted(texts), bool)))
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                texts = part.column(part.schema.get_field_index(text_column)).to_pylist()
+                yield part.filter(pa.array(np.asarray(wanted(texts), bool)))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -4,6 +4,7 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import embedding_dedup, simhash
 
@@ -68,6 +69,38 @@ def test_documents_without_an_id_group_like_others(spark, monkeypatch):
     assert simhash.keep_one_per_group(spark, docs.where("false"), "").count() == 0
 
 
+def test_documents_without_near_copies_are_kept_where_they_are(spark):
+    random = np.random.default_rng(9)
+    words = np.array([f"w{k}" for k in range(400)])
+    rows = [(k, " ".join(random.choice(words, 50))) for k in range(80)]
+    rows = [(k, rows[1][1] if k % 20 == 0 else text) for k, text in rows]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = simhash.keep_one_per_group(spark, docs, "").withColumn(
+            "part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(row.doc_id for row in kept) == [k for k in range(80) if k not in (1, 20, 40, 60)]
+    places = {(row.doc_id // 20, row.part) for row in kept if row.doc_id}
+    assert len(places) == len({part for _, part in places}) == 4
+
+
+def test_a_full_sieve_leaves_rows_in_doubt_but_loses_none(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("nullif(id, 7) as doc_id", "id % 50 as text_key")
+    listed = rows.where("doc_id is null or doc_id % 10 = 0")
+    doubted = simhash.sieved(rows, listed, ["doc_id", "text_key"]).where("maybe_listed")
+    assert listed.exceptAll(doubted.drop("maybe_listed")).count() == 0 and doubted.count() < 310
+    monkeypatch.setattr(simhash, "SIEVE_WORDS", 1)
+    doubted = simhash.sieved(rows, listed, ["doc_id", "text_key"]).where("maybe_listed")
+    assert listed.exceptAll(doubted.drop("maybe_listed")).count() == 0 and doubted.count() > 2000
+    docs = spark.createDataFrame([(k, f"text {k % 90} of many") for k in range(180)],
+                                 "doc_id long, text string")
+    kept = simhash.keep_one_per_group(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(90))
+
+
 def test_masks_cover_every_difference_within_the_radius():
     masks = [mask % (1 << 64) for mask in simhash.covering_masks(3)]
     random = np.random.default_rng(2)

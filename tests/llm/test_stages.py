@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from strata.llm import decontamination, language, packing, simhash, toxicity
+from strata.llm.tables import keep_rows
 
 INSULT = "What a worthless idiot you are, everybody knows it"
 PASSAGE = " ".join(f"quoted{k}" for k in range(30))
@@ -53,6 +54,12 @@ def test_a_stage_takes_no_documents(spark, docs, folder, stage):
     assert stage(spark, docs.where("false"), folder).count() == 0
 
 
+def test_texts_are_judged_some_at_a_time(spark):
+    docs = spark.range(0, 1200, 1, 1).selectExpr("id as doc_id", "string(id) as text")
+    kept = keep_rows(docs, lambda texts: [len(texts) <= 500 and text != "7" for text in texts])
+    assert [row.doc_id for row in kept.collect()] == [k for k in range(1200) if k != 7]
+
+
 def test_packing_places_every_document(spark, docs, folder):
     packed = packing.pack_stage(spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == docs.count()
