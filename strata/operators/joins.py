incremental_gold: add all waiting loads to Gold in one pass

Symptom: Catching up on several loads read the stored transactions, customers and card bills again for each load, so the rows read grew with the square of the number of loads.
Evidence: With six loads and 300,000 transactions, incremental_gold read 6.63 million rows and ran 42 broadcast joins and 115 exchanges.
Fix: A pair of rows belongs to the later load of the two, so one join now finds the pairs of all waiting loads and stores each load's part as before. Load instants are read once. A stopped run starts again at the first load not recorded.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1339 -> 1171 s, shuffle 4.57 -> 3.53 GB, spill 0.00 -> 0.01 GB, read 5.25 -> 3.36 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 503 -> 907 MB; at 6 GB of input CPU 5309 -> 4642 s, shuffle 35.66 -> 21.24 GB, spill 0.36 -> 0.40 GB, read 31.11 -> 20.12 GB, longest task 18 -> 27 s, peak JVM execution memory of a task 956 -> 1246 MB; with hot keys, at 1 GB of input CPU 1308 -> 1145 s, shuffle 4.47 -> 3.47 GB, spill 0.00 -> 0.05 GB, read 5.26 -> 3.35 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 503 -> 1376 MB.

@@ -45,7 +45,14 @@ def join_stored(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(right.hint("merge"), key)
 
 
-def without_partner(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` no row of the stored table ``others`` has."""
-    keys = others.select(key)
-    return rows.join(F.broadcast(keys) if few(keys) else keys.hint("merge"), key, "left_anti")
+def without_partner(rows: DataFrame, others: DataFrame, key: str,
+                    load: str | None = None) -> DataFrame:
+    """The rows whose ``key`` no row of the stored table ``others`` has.
+
+    With ``load``, a column of both, only others of the same or an earlier load count.
+    """
+    keys = others.select(F.col(key).alias("_key"), *([F.col(load).alias("_since")] if load else []))
+    found = F.col(key) == F.col("_key")
+    if load:
+        found &= F.col("_since") <= F.col(load)
+    return rows.join(F.broadcast(keys) if few(keys) else keys.hint("merge"), found, "left_anti")

@@ -95,9 +95,12 @@ class IncrementalTransactions:
         """
         self._apply_all(raw.where(F.col("_ingested_at") == F.lit(instant)), [instant])
 
-    def run(self, raw: DataFrame) -> None:
-        """Apply every load of ``raw`` not yet recorded, in load order."""
-        self._apply_all(raw, load_instants(raw))
+    def run(self, raw: DataFrame, instants: list[dt.datetime] | None = None) -> None:
+        """Apply every load of ``raw`` not yet recorded, in load order.
+
+        ``instants`` are the load instants of ``raw`` where the caller has read them already.
+        """
+        self._apply_all(raw, load_instants(raw) if instants is None else instants)
 
     def _apply_all(self, raw: DataFrame, instants: list[dt.datetime]) -> None:
         """Split ``raw`` into Bronze partitions in one pass, then apply one partition at a time."""

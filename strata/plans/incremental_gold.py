@@ -6,8 +6,6 @@ tables are therefore incremental left joins: a late partner completes the rows s
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,29 +48,32 @@ class IncrementalGold:
                                     self._silver("stg_cartao"), "id_cliente", LOAD))
 
     def run(self, bronze: dict[str, DataFrame]) -> None:
-        """Apply every load of the raw tables that Gold does not hold yet, in load order."""
+        """Apply every load of the raw tables that Gold does not hold yet.
+
+        Each load's rows are stored as its own part of Gold, all parts in one pass. The loads are
+        recorded once their parts are written, so a stopped run starts again at the first of them.
+        """
         done = self.applied()
-        instants = load_instants(reduce(
-            DataFrame.unionByName, [df.select("_ingested_at") for df in bronze.values()]))
+        loads = {name: load_instants(df) for name, df in bronze.items()}
+        instants = sorted(set().union(*loads.values()))
         pending = [i for i in instants if load_id(i) not in done]
         if not pending:
             return
         if done and done[-1] > load_id(pending[0]):
             raise ValueError(f"load {load_id(pending[0])} is older than {done[-1]}, which is "
                              "applied already; rebuild the tables in a new folder")
-        self.transactions.run(bronze["transacoes"])
+        self.transactions.run(bronze["transacoes"], loads["transacoes"])
         name = F.date_format("_ingested_at", "yyyyMMdd'T'HHmmssSSSSSS")
         for table, rows in [("stg_clientes", banking.silver_customers(bronze["clientes"])),
                             ("stg_cartao", banking.silver_cards(bronze["cartao"]))]:
             (rows.where(F.col("_ingested_at") >= F.lit(pending[0])).withColumn(LOAD, name)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(LOAD).parquet(f"{self.root}/silver/{table}"))
-        joins = self._joins()
-        for load in map(load_id, pending):
-            for join in joins:
-                join.apply(load)
-            self.spark.createDataFrame([(load,)], LOG_SCHEMA).coalesce(1).write.mode(
-                "append").parquet(self.log_path)
+        names = [load_id(i) for i in pending]
+        for join in self._joins():
+            join.apply(names[-1], first=names[0])
+        self.spark.createDataFrame([(name,) for name in names], LOG_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(self.log_path)
 
     def _read(self, join: int, columns: list[str]) -> DataFrame:
         done = self.applied()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from strata.operators import joins
+from strata.operators.incremental_join import IncrementalLeftJoin
 from strata.plans import banking, layers
 from strata.plans.incremental import load_instants
 from strata.plans.incremental_gold import IncrementalGold
@@ -24,3 +26,37 @@ def test_gold_equals_a_rebuild_after_a_stop_and_at_the_end(spark, data_dir):
         dim = banking.dim_customers(customers, banking.silver_cards(seen["cartao"]))
         assert multiset(gold.fact().collect()) == multiset(fact.collect())
         assert multiset(gold.dim().collect()) == multiset(dim.collect())
+
+
+def test_loads_added_together_equal_loads_added_one_by_one(spark, monkeypatch):
+    """With missing keys, repeated rows, and partners of the same, an earlier and a later load."""
+    left = spark.createDataFrame(
+        [(1, "a", 1), (1, "a", 1), (2, "b", 1), (3, "c", 2), (None, "d", 2), (4, "e", 3), (1, "f", 3),
+         (5, "g", 1)], "k int, v string, load int")
+    right = spark.createDataFrame(
+        [(1, "p", 1), (1, "q", 2), (2, "r", 3), (2, "r", 3), (None, "s", 1), (4, "t", 2), (3, "u", 2)],
+        "k int, w string, load int")
+    for few_rows in (joins.FEW_ROWS, 0):
+        monkeypatch.setattr(joins, "FEW_ROWS", few_rows)
+        together, resumed = [IncrementalLeftJoin(spark, new_run_dir(spark, "loads"), left, right, "k", "load")
+                             for _ in range(2)]
+        together.apply(3, first=1)
+        resumed.apply(1)
+        resumed.apply(3, first=2)
+        for load in (1, 2, 3):
+            whole = left.where(f"load <= {load}").drop("load").join(
+                right.where(f"load <= {load}").drop("load"), "k", "left")
+            for kept in (together, resumed):
+                assert multiset(kept.read(load).select("k", "v", "w").collect()) == \
+                    multiset(whole.select("k", "v", "w").collect())
+
+
+def test_waiting_loads_reach_gold_in_one_pass(spark, data_dir, monkeypatch):
+    bronze = layers.read_bronze(spark, f"{data_dir}/sf0.001")
+    passes = []
+    apply = IncrementalLeftJoin.apply
+    monkeypatch.setattr(IncrementalLeftJoin, "apply",
+                        lambda self, *a, **b: (passes.append(self), apply(self, *a, **b)))
+    gold = IncrementalGold(spark, new_run_dir(spark, "gold-one-pass"))
+    gold.run(bronze)
+    assert len(gold.applied()) > 2 == len(passes)
