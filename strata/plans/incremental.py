@@ -3,7 +3,8 @@
 A load is the set of rows sharing one ``_ingested_at``. ``IncrementalTransactions``
 appends each load to Bronze history and adds only keys no earlier load held to both
 transaction sides, so after the last load the sides equal a full rebuild. Earlier keys come from
-a store split by ranges of ids, of which a load reads only those that its own ids fall in.
+a store split by ranges of ids, of which a load reads only those that its own ids fall in. Loads
+that wait together look up their keys together.
 Every load is written to partitions named after it with dynamic partition overwrite, and a load is
 recorded as applied only after its data is written: rerunning a load rewrites the same
 partitions instead of adding copies, and a stopped run resumes at the first load not
@@ -50,6 +51,11 @@ def load_id(instant: dt.datetime) -> str:
     return instant.strftime("%Y%m%dT%H%M%S%f")
 
 
+def load_name() -> Column:
+    """The name of a row's load, as ``load_id`` gives it."""
+    return F.date_format("_ingested_at", "yyyyMMdd'T'HHmmssSSSSSS")
+
+
 def load_instants(df: DataFrame) -> list[dt.datetime]:
     """The distinct ``_ingested_at`` values in ascending order."""
     return [r[0] for r in df.select("_ingested_at").distinct().orderBy("_ingested_at").collect()]
@@ -112,28 +118,37 @@ class IncrementalTransactions:
             raise ValueError(f"load {load_id(pending[0])} is older than {max(done)}, which is "
                              "applied already; rebuild the tables in a new folder")
         rows = raw.where(F.col("_ingested_at") >= F.lit(pending[0]))
-        name = F.date_format("_ingested_at", "yyyyMMdd'T'HHmmssSSSSSS")
-        _write_partition(rows.withColumn(LOAD, name), self.bronze_path)
+        _write_partition(rows.withColumn(LOAD, load_name()), self.bronze_path)
         bronze = self.spark.read.schema(
             T.StructType([*raw.schema.fields, T.StructField(LOAD, T.StringType())])
         ).parquet(self.bronze_path)
-        for instant in pending:
-            self._apply_stored(bronze, instant)
-
-    def _apply_stored(self, bronze: DataFrame, instant: dt.datetime) -> None:
+        names = [load_id(i) for i in pending]
+        self._add_keys(bronze.where(F.col(LOAD).isin(names)), names[0])
+        new = self.keys.stored().where(F.col(LOAD).isin(names) & F.col("chave").isNotNull())
+        sources = dict(new.groupBy(LOAD).count().collect())
+        for instant, load in zip(pending, names):
+            self._apply_stored(bronze, instant, sources.get(load, 0))
+
+    def _add_keys(self, loads: DataFrame, first: str) -> None:
+        """Store the new keys of ``loads``, each for the first load that holds it."""
+        key = to_int("id_transacao", loads.schema["id_transacao"].dataType).cast("long")
+        own = loads.groupBy(key.alias("chave")).agg(F.min("_ingested_at").alias("_ingested_at"))
+        self.keys.add_loads(own.select("chave", load_name().alias(LOAD)), first)
+
+    def _apply_stored(self, bronze: DataFrame, instant: dt.datetime, source: int) -> None:
         """Add the new keys of one Bronze partition to both sides and record the load.
 
-        The log sets the ids that are new in the raw rows against the rows that were stored; the
-        NULL id stands for no source row.
+        The log sets ``source``, the number of ids that are new in the raw rows, against the rows
+        that were stored; the NULL id stands for no source row.
         """
         name = load_id(instant)
-        load = bronze.where(F.col(LOAD) == name).drop(LOAD)
+        # Event time and memo break only ties between rows that are equal on both sides.
+        load = bronze.where(F.col(LOAD) == name).drop(LOAD, "dt_transacao", "descricao")
         key = to_int("id_transacao", load.schema["id_transacao"].dataType).alias("_key")
-        new_keys = self.keys.add(load.select(key), "_key", name)
         kept = banking.kept_transactions(load).select("*", key)
-        tagged = banking.tag_kept(self.new_rows(kept, new_keys).drop("_key"), self.sentinels)
+        new = self.new_rows(kept, self.keys.brought_by(name))
+        tagged = banking.tag_kept(new.drop("_key"), self.sentinels)
         _write_partition(tagged.withColumn(LOAD, F.lit(name)), self.tagged_path)
-        source = new_keys.where("chave is not null").count()
         stored = self.tagged().where(F.col(LOAD) == name).count()
         self.spark.createDataFrame([(name, instant, source, stored)], LOG_SCHEMA).coalesce(
             1).write.mode("append").parquet(self.log_path)

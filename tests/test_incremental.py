@@ -94,6 +94,29 @@ def test_a_small_load_reads_only_the_keys_near_its_own(spark, data_dir):
     assert seen_keys.RANGE in filters, filters
 
 
+def test_waiting_loads_look_up_their_keys_once(spark, monkeypatch):
+    """With missing ids, repeated ids in a load and across loads, and copies that differ."""
+    march = dt.datetime(2024, 3, 1)
+    rows = [(1, 7, 5.0, JAN), (1, 7, 4.0, JAN), (None, 7, 1.0, JAN), (2, 7, None, JAN), (1, 7, 3.0, FEB),
+            (2, 7, 6.0, FEB), (3, None, 7.0, FEB), (None, 8, 2.0, march), (3, 7, 1.0, march), (4, 7, 999999.0, march)]
+    raw = spark.createDataFrame(rows, "id_transacao long, id_cliente long, valor double, _ingested_at timestamp"
+                                ).selectExpr("id_transacao", "id_cliente", "valor", "'debito' AS tipo",
+                                             "_ingested_at AS dt_transacao", "'' AS descricao", "_ingested_at",
+                                             "'a' AS _source_file")
+    lookups = []
+    near = seen_keys.SeenKeys.near
+    monkeypatch.setattr(seen_keys.SeenKeys, "near",
+                        lambda self, keys, before: (lookups.append(before), near(self, keys, before))[1])
+    tables = incremental.IncrementalTransactions(spark, new_run_dir(spark, "keys-once"))
+    tables.apply(raw, JAN)
+    tables.run(raw)
+    assert lookups == [incremental.load_id(JAN), incremental.load_id(FEB)]
+    assert sorted(map(tuple, tables.trusted().select("id_transacao", "valor", "_ingested_at").collect()), key=str) \
+        == [(1, 4.0, JAN), (3, 7.0, FEB), (None, 1.0, JAN)]
+    assert sorted((r.id_transacao, r._ingested_at) for r in tables.rejected().collect()) == [(2, JAN), (4, march)]
+    assert sorted((r.n_origem, r.n_processado) for r in tables.log().collect()) == [(1, 1), (1, 1), (2, 3)]
+
+
 def test_upsert_values(spark):
     rows = [(1, "PJ ", 500.0, JAN), (1, "varejo", 610.0, FEB), (1, "pj", None, FEB),
             (2, None, 400.5, JAN), (2, None, 400.5, JAN), (None, "pj", 1.0, JAN)]
