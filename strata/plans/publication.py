@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,14 +109,19 @@ class VersionedTables:
         self.counts: dict[dt.datetime, dict[str, int]] = {}
         self.folders: dict[dt.datetime, str] = {}
 
-    def add(self, bronze: dict[str, DataFrame], instant: dt.datetime) -> None:
-        """Build and publish the version made of all Bronze rows up to ``instant``."""
+    def add(self, bronze: dict[str, DataFrame], instant: dt.datetime,
+            tagged: DataFrame | None = None) -> None:
+        """Build and publish the version made of all Bronze rows up to ``instant``.
+
+        The kept copy of a transaction is its earliest, so a version holds those of the tagged
+        transactions of all loads that had come by then. ``tagged`` gives them to several versions.
+        """
         version = incremental.load_id(instant)
         folder = f"{self.root}/versions/{new_version()}"
         wh = layers.warehouse(self.spark, folder)
-        built = layers.build_layers(
-            {name: df.where(F.col("_ingested_at") <= F.lit(instant)) for name, df in bronze.items()},
-            wh)
+        come = F.col("_ingested_at") <= F.lit(instant)
+        built = layers.build_layers({name: df.where(come) for name, df in bronze.items()}, wh,
+                                    tagged=None if tagged is None else tagged.where(come))
         self.counts[instant] = {r["table_name"]: r["n_rows"]
                                 for r in layers.row_counts(built).collect()}
         self.folders[instant] = folder
@@ -142,12 +148,19 @@ class VersionedTables:
 
 
 def keep_versions(bronze: dict[str, DataFrame], root: str, keep: int = 2) -> VersionedTables:
-    """Build a version per load instant of any Bronze table, keeping the newest ``keep``."""
+    """Build a version per load instant of any Bronze table, keeping the newest ``keep``.
+
+    Transactions are deduplicated once for all versions and kept on disk until the last is built.
+    """
     instants = reduce(DataFrame.unionByName, [df.select("_ingested_at") for df in bronze.values()])
     tables = VersionedTables(instants.sparkSession, root, keep)
-    for instant in incremental.load_instants(instants):
-        tables.add(bronze, instant)
-        tables.expire()
+    tagged = banking.tagged_transactions(bronze["transacoes"]).persist(StorageLevel.DISK_ONLY)
+    try:
+        for instant in incremental.load_instants(instants):
+            tables.add(bronze, instant, tagged)
+            tables.expire()
+    finally:
+        tagged.unpersist()
     return tables
 
 

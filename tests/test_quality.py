@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from strata.plans import layers, publication, quality, serving
+from strata.plans import banking, layers, publication, quality, serving
 from strata.plans.reference_sql import reference_sql
 from strata.session import new_run_dir
 from strata.sources.catalog import Catalog
-from tests.compare import assert_same_rows, duckdb_rows
+from tests.compare import assert_same_rows, duckdb_rows, multiset
 
 def bronze_tables(spark, clientes, cartao, transacoes, when=dt.datetime(2024, 1, 1)):
     """The three raw tables from rows without lineage."""
@@ -139,3 +140,26 @@ def test_only_the_newest_versions_stay_readable(spark):
     assert serving.published(spark, root, "fct_transacoes").count() == 3
     with pytest.raises(KeyError):
         tables.read("fct_transacoes", dt.datetime(2024, 1, 1))
+
+
+def test_versions_share_one_deduplication_and_equal_rebuilds(spark, monkeypatch):
+    """With missing and repeated ids, and later copies that differ from the first."""
+    instants = [dt.datetime(2024, k, 1) for k in (1, 2)]
+    loads = [bronze_tables(spark, [(1, "pj", 1.0)], [], [(1, 1, None, "debito"), (None, 1, 3.0, "debito"),
+                                                         (2, 2, 5.0, "debito"), (2, 2, 4.0, "debito")], instants[0]),
+             bronze_tables(spark, [(1, "varejo", 2.0), (None, "pj", 1.0)], [(1, 2.0, 5)],
+                           [(1, 1, 9.0, "debito"), (None, 2, 1.0, None), (2, 2, 1.0, "credito"),
+                            (3, None, 7.0, "debito"), (4, 1, 999999.0, "debito")], instants[1])]
+    bronze = {name: loads[0][name].union(loads[1][name]) for name in layers.BRONZE_TABLES}
+    rebuilt = [layers.build_layers({name: df.where(F.col("_ingested_at") <= F.lit(instant))
+                                    for name, df in bronze.items()},
+                                   layers.warehouse(spark, new_run_dir(spark, "version-rebuilt")))
+               for instant in instants]
+    calls = []
+    tagged = banking.tagged_transactions
+    monkeypatch.setattr(banking, "tagged_transactions", lambda *a: (calls.append(a), tagged(*a))[1])
+    versions = publication.keep_versions(bronze, new_run_dir(spark, "version-test"))
+    assert len(calls) == 1
+    for instant, tables in zip(instants, rebuilt):
+        for name, rows in tables.items():
+            assert multiset(versions.read(name, instant).collect()) == multiset(rows.collect()), name
